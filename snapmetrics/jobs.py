@@ -22,6 +22,7 @@ from snapmetrics.operators import content as T
 from snapmetrics.operators import engagement as E
 from snapmetrics.operators import estimates as X
 from snapmetrics.operators import graph as G
+from snapmetrics.operators import graph_algorithms as GA
 from snapmetrics.operators import interactions as I
 from snapmetrics.operators import likes as L
 from snapmetrics.operators import quality as Q
@@ -351,3 +352,35 @@ def quarantine_likes(spark, location):
 
 def like_sessions(spark, location):
     return L.like_sessions(_t(spark, location).likes)
+
+
+# Graph algorithms ---------------------------------------------------------------------
+
+def follower_pagerank(spark, location):
+    t = _t(spark, location)
+    return GA.follower_pagerank(t.users, t.follows)
+
+
+def follow_components(spark, location):
+    t = _t(spark, location)
+    return GA.follow_components(t.users, t.follows)
+
+
+def follow_triangles(spark, location):
+    t = _t(spark, location)
+    return GA.follow_triangles(t.users, t.follows)
+
+
+def follow_suggestions(spark, location):
+    t = _t(spark, location)
+    return GA.follow_suggestions(t.users, t.follows)
+
+
+def two_hop_reach(spark, location):
+    t = _t(spark, location)
+    return GA.two_hop_reach(t.users, t.follows)
+
+
+def similar_creators(spark, location):
+    t = _t(spark, location)
+    return GA.similar_creators(t.users, t.follows)
