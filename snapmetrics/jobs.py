@@ -30,6 +30,9 @@ from snapmetrics.operators import updates as U
 from snapmetrics.plans.storage import fresh_location, write_parquet
 from snapmetrics.schemas import KEYS, TABLE_NAMES, VARCHAR_LIMITS
 from snapmetrics.sources.tables import load_dataset
+from snapmetrics.streaming import engagement as SE
+from snapmetrics.streaming import likes as SL
+from snapmetrics.streaming.core import run_available, stream_table
 
 
 def _t(spark: SparkSession, location: str):
@@ -384,3 +387,65 @@ def two_hop_reach(spark, location):
 def similar_creators(spark, location):
     t = _t(spark, location)
     return GA.similar_creators(t.users, t.follows)
+
+
+# Streaming jobs -------------------------------------------------------------------------
+# Each run drains the input available now (trigger ``availableNow``) into a fresh folder
+# holding the output tables and the checkpoints; re-running a query against the same
+# checkpoint resumes it, which the streaming functions accept directly.
+
+def _drain(queries) -> None:
+    for query in queries if isinstance(queries, list) else [queries]:
+        run_available(query)
+
+
+def like_ingest_dedup(spark, location):
+    """Ingest the like log as a stream into a clean table of distinct like events."""
+    root = fresh_location(spark, "like_ingest_dedup")
+    _drain(SL.ingest_likes(stream_table(spark, location, "likes"), f"{root}/table",
+                           f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_photo_like_counts(spark, location):
+    """Keep running like rows and distinct likers per photo over the like stream."""
+    root = fresh_location(spark, "stream_photo_like_counts")
+    _drain(SL.photo_like_counts(stream_table(spark, location, "likes"), f"{root}/table",
+                                f"{root}/checkpoint"))
+    return SL.read_photo_like_counts(spark, f"{root}/table")
+
+
+def stream_hourly_like_windows(spark, location):
+    """Count likes per one-hour event-time window from the like stream, late rows included."""
+    root = fresh_location(spark, "stream_hourly_like_windows")
+    _drain(SL.hourly_like_windows(stream_table(spark, location, "likes"), f"{root}/table",
+                                  f"{root}/checkpoint"))
+    return SL.read_hourly_like_windows(spark, f"{root}/table")
+
+
+def stream_creator_engagement(spark, location):
+    """Maintain each creator's distinct likers and comments as likes and comments stream in."""
+    t = _t(spark, location)
+    root = fresh_location(spark, "stream_creator_engagement")
+    _drain(SE.creator_engagement(stream_table(spark, location, "likes"),
+                                 stream_table(spark, location, "comments"), t.photos,
+                                 f"{root}/table", f"{root}/checkpoint"))
+    return SE.read_creator_engagement(spark, f"{root}/table", t.users, t.photos)
+
+
+def stream_follow_backs(spark, location):
+    """Detect follow-backs as follows stream in, late follows included."""
+    t = _t(spark, location)
+    root = fresh_location(spark, "stream_follow_backs")
+    _drain(SE.follow_backs(stream_table(spark, location, "follows"),
+                           stream_table(spark, location, "follows"), t.users,
+                           f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_interaction_dedup(spark, location):
+    """De-duplicate the interaction stream and count distinct interactions per type."""
+    root = fresh_location(spark, "stream_interaction_dedup")
+    _drain(SE.interaction_dedup(stream_table(spark, location, "user_interactions"),
+                                f"{root}/table", f"{root}/counts", f"{root}/checkpoint"))
+    return SE.read_interaction_counts(spark, f"{root}/counts")
