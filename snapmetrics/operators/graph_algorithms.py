@@ -55,7 +55,7 @@ def undirected_edges(users: DataFrame, follows: DataFrame) -> DataFrame:
 # PageRank -----------------------------------------------------------------------
 
 def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-10, max_rounds: int = 300,
+                      tolerance: float = 1e-8, max_rounds: int = 300,
                       rounds_per_checkpoint: int = 10) -> DataFrame:
     """PageRank over distinct follow edges between users, dangling mass spread evenly.
 
@@ -72,10 +72,13 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
     edges = user_edges(users, follows)
     out_degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     in_degree = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
+    # Edges by source and nodes by id share the shuffle partitioning of the per-round
+    # aggregate, so a round shuffles only the contributions, never the edges.
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = reliable_checkpoint(
         edges.join(out_degree.withColumnRenamed("id", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    nodes_only = reliable_checkpoint(nodes)
+        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).repartition(parts, "src"))
+    nodes_only = reliable_checkpoint(nodes.repartition(parts, "id"))
     state = nodes_only
     n = state.count()
     if n == 0:
