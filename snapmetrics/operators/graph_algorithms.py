@@ -55,7 +55,7 @@ def undirected_edges(users: DataFrame, follows: DataFrame) -> DataFrame:
 # PageRank -----------------------------------------------------------------------
 
 def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.85,
-                      tolerance: float = 1e-8, max_rounds: int = 300,
+                      tolerance: float = 1e-10, max_rounds: int = 300,
                       rounds_per_checkpoint: int = 10) -> DataFrame:
     """PageRank over distinct follow edges between users, dangling mass spread evenly.
 
@@ -233,12 +233,12 @@ def two_hop_reach(users: DataFrame, follows: DataFrame) -> DataFrame:
 # Similar creators -------------------------------------------------------------------------
 
 def similar_creators(users: DataFrame, follows: DataFrame, threshold: float = 0.5,
-                     bands: int = 40, rows_per_band: int = 3) -> DataFrame:
+                     bands: int = 64, rows_per_band: int = 3) -> DataFrame:
     """Pairs of users whose follower sets have Jaccard similarity of at least ``threshold``.
 
     Candidates come from MinHash LSH: a pair is a candidate when all
     ``rows_per_band`` hashes of some band agree, which happens with
-    probability 1 - (1 - J^r)^b (above 99% at J = 0.5 with the defaults).
+    probability 1 - (1 - J^r)^b (above 99.98% at J = 0.5 with the defaults).
     Every candidate's similarity is then computed exactly, so reported
     values are exact and no pair below ``threshold`` is reported.
     """
