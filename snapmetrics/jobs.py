@@ -25,6 +25,8 @@ from snapmetrics.operators import graph as G
 from snapmetrics.operators import graph_algorithms as GA
 from snapmetrics.operators import interactions as I
 from snapmetrics.operators import likes as L
+from snapmetrics.operators import models as ML
+from snapmetrics.operators import moderation as MO
 from snapmetrics.operators import quality as Q
 from snapmetrics.operators import updates as U
 from snapmetrics.plans.storage import fresh_location, write_parquet
@@ -449,3 +451,24 @@ def stream_interaction_dedup(spark, location):
     _drain(SE.interaction_dedup(stream_table(spark, location, "user_interactions"),
                                 f"{root}/table", f"{root}/counts", f"{root}/checkpoint"))
     return SE.read_interaction_counts(spark, f"{root}/counts")
+
+
+# Communities, moderation and learned summaries --------------------------------------------
+
+def follower_community_labels(spark, location):
+    t = _t(spark, location)
+    return GA.follower_community_labels(t.users, t.follows)
+
+
+def spam_comment_scores(spark, location):
+    t = _t(spark, location)
+    return MO.spam_comment_scores(t.comments, t.users)
+
+
+def user_activity_clusters(spark, location):
+    t = _t(spark, location)
+    return ML.user_activity_clusters(t.users, t.photos, t.likes, t.comments, t.follows)
+
+
+def daily_like_forecast(spark, location):
+    return ML.daily_like_forecast(_t(spark, location).likes)

@@ -317,3 +317,45 @@ r AS (SELECT u, count(*) AS n FROM (
         UNION SELECT e1.w, e2.u FROM e e1 JOIN e e2 ON e1.u = e2.w WHERE e1.w <> e2.u) GROUP BY u)
 SELECT users.id, coalesce(d.n, 0) AS direct, coalesce(r.n, 0) AS reach_2
 FROM users LEFT JOIN d ON users.id = d.u LEFT JOIN r ON users.id = r.u"""
+
+
+# Communities ---------------------------------------------------------------------------
+
+def follower_community_labels(users: DataFrame, follows: DataFrame, max_rounds: int = 20) -> DataFrame:
+    """Communities by label propagation (Raghavan, Albert and Kumara, Phys. Rev. E 2007).
+
+    Density is judged on mutual follows: two users are linked when each
+    follows the other, so one-way follows of celebrities, which would pull
+    everyone into one label, do not merge communities. Every user starts
+    with its own id as label. In each round a user adopts the label most
+    common among its linked neighbours, counting its own label as one vote;
+    ties go to the smallest label, so rounds are deterministic. Votes are
+    counted per (user, label) with partial aggregation. Rounds stop when no
+    label changes or after ``max_rounds``; users without mutual links keep
+    their own id.
+    """
+    directed = user_edges(users, follows)
+    e = (directed.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+         .agg(F.count(F.lit(1)).alias("directions"))
+         .where(F.col("directions") == 2).select("a", "b"))
+    both = reliable_checkpoint(
+        e.select(F.col("a").alias("u"), F.col("b").alias("v"))
+        .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    labels = reliable_checkpoint(users.where(F.col("id").isNotNull()).select("id").distinct()
+                                 .withColumn("label", F.col("id")))
+    for _ in range(max_rounds):
+        votes = (both.join(labels.select(F.col("id").alias("v"), "label"), "v").select("u", "label")
+                 .unionByName(labels.select(F.col("id").alias("u"), "label")))
+        counts = votes.groupBy("u", "label").agg(F.count(F.lit(1)).alias("n"))
+        best = counts.groupBy("u").agg(
+            F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("top"))
+        updated = reliable_checkpoint(
+            labels.join(best.select(F.col("u").alias("id"), (-F.col("top.neg")).alias("new")), "id", "left")
+            .select("id", F.col("label").alias("old"), F.coalesce("new", "label").alias("label")))
+        changed = updated.where(F.col("old") != F.col("label")).limit(1).count()
+        labels = updated.select("id", "label")
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return (labels.join(sizes, "label")
+            .select("id", F.col("label").alias("community_id"), "community_size"))
