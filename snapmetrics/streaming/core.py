@@ -23,7 +23,6 @@ incrementally.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +33,9 @@ from snapmetrics.schemas import SCHEMAS
 from snapmetrics.sources.tables import conform, table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
 def stream_table(spark: SparkSession, location: str, name: str,
@@ -54,10 +49,10 @@ def stream_table(spark: SparkSession, location: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
-        stream = reader.parquet(path)
-    else:
+    if _is_single_file(spark, path):
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+    else:
+        stream = reader.parquet(path)
     return conform(stream, name)
 
 

@@ -43,3 +43,36 @@ def test_global_rank_windows_only_the_score_histogram(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     window_part = plan[plan.index("Window"):]
     assert "_rows" in window_part.split("\n")[0]
+
+
+def test_hot_photo_join_is_split_at_run_time(spark):
+    from datetime import datetime
+
+    from snapmetrics.operators import measures as M
+    from snapmetrics.schemas import SCHEMAS
+    # Made-up likes where one photo holds a third of all rows; thresholds are
+    # lowered so that adaptive execution treats this small input as skewed.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        t = datetime(2024, 1, 1)
+        photos = spark.createDataFrame([(p, "u", p % 50, t, None) for p in range(1000)],
+                                       SCHEMAS["photos"])
+        likes = spark.createDataFrame([(u, 7 if u % 3 == 0 else u % 1000, t) for u in range(30000)],
+                                      SCHEMAS["likes"])
+        df = M.likers_received(photos, likes)
+        rows = {r.uid: r.likers_received for r in df.collect()}
+        assert rows[7] == len({u for u in range(30000) if u % 3 == 0 or u % 1000 in range(7, 1000, 50)})
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
