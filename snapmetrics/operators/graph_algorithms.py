@@ -72,13 +72,13 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
     edges = user_edges(users, follows)
     out_degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     in_degree = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
-    # Edges by source and nodes by id share the shuffle partitioning of the per-round
-    # aggregate, so a round shuffles only the contributions, never the edges.
-    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The weighted edges are checkpointed once and reused every round; the per-round
+    # state is one value per user, which adaptive execution broadcasts into the edge
+    # join whenever its measured size allows, so the edges are then never shuffled.
     weighted = reliable_checkpoint(
         edges.join(out_degree.withColumnRenamed("id", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).repartition(parts, "src"))
-    nodes_only = reliable_checkpoint(nodes.repartition(parts, "id"))
+        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
+    nodes_only = reliable_checkpoint(nodes)
     state = nodes_only
     n = state.count()
     if n == 0:
