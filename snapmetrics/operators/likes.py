@@ -7,9 +7,7 @@ downstream job can trust.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,21 +42,39 @@ def classify_likes(likes: DataFrame, users: DataFrame, photos: DataFrame) -> Dat
 def like_sessions(likes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's likes grouped into sessions split by gaps of more than ``gap_minutes``.
 
-    Uses Spark's ``session_window``: rows are shuffled by user, sorted by time
-    and merged in one streaming pass, so a heavy liker is never buffered in
-    memory. A window of ``gap`` plus one microsecond makes a gap of exactly
-    ``gap`` continue the session, since times have microsecond precision.
-    The result does not depend on arrival order.
+    Skew-safe gaps-and-islands: times are cut into buckets one gap wide.
+    Within a bucket every like after the first has a predecessor less than a
+    gap before it, so all likes of a (user, bucket) belong to one session,
+    and only the bucket's first like can start a session: it does when the
+    user's previous non-empty bucket is not the adjacent one, or ended more
+    than a gap earlier. The per-user window therefore runs over bucket
+    summaries, at most (time span / gap) rows per user however many likes a
+    heavy liker has; the likes themselves are only aggregated by (user,
+    bucket) and by (user, session), both partially aggregated shuffles. A gap
+    of exactly ``gap_minutes`` continues a session. The result does not
+    depend on arrival order.
     """
-    gap = timedelta(minutes=gap_minutes) + timedelta(microseconds=1)
-    gap_text = f"{int(gap.total_seconds() * 1_000_000)} microseconds"
-    rows = likes.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-    sessions = (rows.groupBy("user_id", F.session_window("created_at", gap_text).alias("s"))
-                .agg(F.min("created_at").alias("session_start"),
-                     F.max("created_at").alias("session_end"),
-                     F.count(F.lit(1)).alias("like_rows"),
-                     F.countDistinct("photo_id").alias("photos")))
-    return sessions.select("user_id", "session_start", "session_end", "like_rows", "photos")
+    gap = gap_minutes * 60 * 1_000_000
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', created_at)")
+    rows = (likes.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+            .select("user_id", "photo_id", "created_at", micros.alias("t"))
+            .withColumn("bucket", F.floor(F.col("t") / gap)))
+    buckets = rows.groupBy("user_id", "bucket").agg(F.min("t").alias("first_t"),
+                                                    F.max("t").alias("last_t"))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    previous_bucket = F.lag("bucket").over(by_bucket)
+    previous_last = F.lag("last_t").over(by_bucket)
+    starts = (previous_bucket.isNull() | (previous_bucket != F.col("bucket") - 1)
+              | (previous_last < F.col("first_t") - gap))
+    flagged = buckets.withColumn("start_t", F.when(starts, F.col("first_t")))
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = flagged.select("user_id", "bucket",
+                              F.last("start_t", ignorenulls=True).over(running).alias("session_t"))
+    assigned = rows.join(sessions, ["user_id", "bucket"])
+    return (assigned.groupBy("user_id", "session_t")
+            .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
+                 F.count(F.lit(1)).alias("like_rows"), F.countDistinct("photo_id").alias("photos"))
+            .select("user_id", "session_start", "session_end", "like_rows", "photos"))
 
 
 LIKE_STATE_SQL = """

@@ -112,3 +112,19 @@ def test_property_band_counts_sum_to_users(spark):
     tables = _activity_users(spark, [0, 3, 70, 300, 0, 9])
     total = A.activity_distribution(*tables).agg(F.sum("total_users")).first()[0]
     assert total == 6
+
+
+def test_sessions_split_only_beyond_the_gap(spark):
+    from datetime import timedelta
+    from snapmetrics.operators.likes import like_sessions
+    t0 = datetime(2024, 3, 1, 23, 50)
+    gaps = [0, 30, 30, 31, 0, 5, 29, 61]
+    times, t = [], t0
+    for g in gaps:
+        t = t + timedelta(minutes=g)
+        times.append(t)
+    rows = [(1, i % 3, ts) for i, ts in enumerate(times)] + [(1, 9, None), (None, 9, t0)]
+    likes = spark.createDataFrame(rows, SCHEMAS["likes"])
+    got = sorted((r.session_start, r.session_end, r.like_rows, r.photos)
+                 for r in like_sessions(likes).collect())
+    assert got == [(times[0], times[2], 3, 3), (times[3], times[6], 4, 3), (times[7], times[7], 1, 1)]
