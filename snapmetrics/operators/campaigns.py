@@ -40,7 +40,7 @@ def campaign_performance(ad_campaigns: DataFrame, high: int = 10,
                  F.col("campaign_name")))
 
 
-# Reference SQL (DuckDB): tiers by cross-multiplication on the unrounded rate.
+# Equivalent SQL (DuckDB), run by the tests: tiers by cross-multiplication on the unrounded rate.
 CAMPAIGN_PERFORMANCE_SQL = """
 WITH s AS (SELECT campaign_id, campaign_name, CAST(sum(impressions) AS BIGINT) AS total_impressions,
                   CAST(sum(clicks) AS BIGINT) AS total_clicks,

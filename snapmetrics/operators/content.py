@@ -186,7 +186,7 @@ def engagement_quantiles(photos: DataFrame, likes: DataFrame, accuracy: int = 10
                       F.col("q")[2].cast(T.LongType()).alias("p99"), "max_likers")
 
 
-# Reference SQL (DuckDB) for the content reports.
+# Equivalent SQL (DuckDB), run by the tests for the content reports.
 AVG_TAGS_PER_POST_SQL = """
 WITH n AS (SELECT photo_id, count(*) AS n FROM photo_tags
            WHERE tag_id IS NOT NULL AND photo_id IS NOT NULL GROUP BY 1),

@@ -158,7 +158,7 @@ lk AS (SELECT o.owner AS uid, count(DISTINCT l.user_id) AS n FROM likes l
 cm AS (SELECT o.owner AS uid, count(DISTINCT c.id) AS n FROM comments c
        JOIN owners o ON c.photo_id = o.photo_id GROUP BY 1)"""
 
-# Reference SQL (DuckDB) for the creator reports; each aggregates per branch first.
+# Equivalent SQL (DuckDB), run by the tests for the creator reports; each aggregates per branch first.
 CREATOR_ENGAGEMENT_RANK_SQL = f"""
 WITH {_RECEIVED},
 m AS (SELECT u.id, u.username, coalesce(lk.n, 0) AS total_likes, coalesce(cm.n, 0) AS total_comments

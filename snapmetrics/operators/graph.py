@@ -121,7 +121,7 @@ def follower_growth_monthly(follows: DataFrame) -> DataFrame:
                           F.sum("new_followers").over(running).alias("total_followers"))
 
 
-# Reference SQL (DuckDB) for the follow-graph reports.
+# Equivalent SQL (DuckDB), run by the tests for the follow-graph reports.
 FOLLOW_DEGREES_SQL = """
 WITH fr AS (SELECT followee_id AS uid, count(DISTINCT follower_id) AS n FROM follows
             WHERE followee_id IS NOT NULL GROUP BY 1),

@@ -275,7 +275,7 @@ def similar_creators(users: DataFrame, follows: DataFrame, threshold: float = 0.
     return scored.where(F.col("similarity") >= threshold)
 
 
-# Reference SQL (DuckDB) for the exact graph reports.
+# Equivalent SQL (DuckDB), run by the tests for the exact graph reports.
 _USER_EDGES = """
 e AS (SELECT DISTINCT follower_id AS src, followee_id AS dst FROM follows
       WHERE follower_id <> followee_id

@@ -197,7 +197,7 @@ def table_key_report(tables, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB) for the audits.
+# Equivalent SQL (DuckDB), run by the tests for the audits.
 NULL_USERS_SQL = """
 SELECT count(*) AS null_usernames FROM users
 WHERE id IS NULL OR username IS NULL OR created_at IS NULL"""

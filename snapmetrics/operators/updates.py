@@ -92,14 +92,14 @@ def append_rows(spark: SparkSession, name: str, batch: DataFrame, key: str,
     """Append ``batch`` to keyed table ``name`` as one all-or-nothing batch.
 
     Returns the validation counts plus ``accepted`` and ``table_rows``.
-    Keys already stored count as repeats. Rejection is a result, not an error.
+    Batch rows whose key is already stored count as repeated keys too.
+    Rejection is a result, not an error.
     """
     limits = dict(limits or {})
     table = spark.table(name)
     stats = batch_violations(batch, key, limits).first().asDict()
-    clashing = (batch.where(F.col(key).isNotNull()).select(key).distinct()
-                .join(table.select(key).distinct(), key, "left_semi").limit(1).count())
-    stats["repeated_keys"] += clashing
+    stored = table.where(F.col(key).isNotNull()).select(key).distinct()
+    stats["repeated_keys"] += batch.join(stored, key, "left_semi").count()
     stats["accepted"] = (stats["null_keys"] == 0 and stats["repeated_keys"] == 0
                          and stats["long_values"] == 0)
     if stats["accepted"]:
@@ -123,7 +123,7 @@ def load_keyed_table(spark: SparkSession, name: str, batch: DataFrame, key: str,
     return spark.createDataFrame([tuple(stats[f] for f in fields)], LOAD_RESULT_SCHEMA)
 
 
-# Reference SQL (DuckDB) for the update jobs' outputs.
+# Equivalent SQL (DuckDB), run by the tests for the update jobs' outputs.
 BACKFILL_CONTENT_TYPE_SQL = """
 SELECT id, image_url, user_id, created_dat,
        coalesce(content_type, CASE WHEN id % 3 = 0 THEN 'Photo' WHEN id % 3 = 1 THEN 'Video'

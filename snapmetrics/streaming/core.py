@@ -15,7 +15,7 @@ Two sinks are used:
   is replayed after a failure, so the log is idempotent. Counts only grow,
   so the current value of a group is the maximum over the log.
 
-No query uses a watermark: the contracts count late rows however late they
+No query uses a watermark: these jobs count late rows however late they
 arrive, so state is kept for every key, in the RocksDB state store the
 session configures, which spills to local disk and checkpoints
 incrementally.

@@ -50,7 +50,7 @@ def test_campaign_tiers_use_unrounded_rate(spark):
     assert out[7].total_clicks is None
 
 
-def test_reference_campaign_rows(spark):
+def test_five_campaign_report(spark):
     rows = [(1, "Summer Fashion Campaign", 10000, 1200, 180),
             (2, "Food Promotion Campaign", 8500, 950, 110),
             (3, "Travel Influencer Campaign", 15000, 1800, 320),
