@@ -6,7 +6,8 @@ settings that matter at scale are adaptive query execution (runtime join
 choice, partition coalescing and skew-join splitting), a session time zone of
 UTC so that wall-clock timestamps are never shifted, and the RocksDB state
 store for the streaming jobs, whose state grows with the number of distinct
-keys rather than with memory.
+keys rather than with memory. Checkpoint files of iterative jobs are removed
+by Spark once nothing references them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
