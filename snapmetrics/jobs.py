@@ -28,6 +28,7 @@ from snapmetrics.operators import likes as L
 from snapmetrics.operators import models as ML
 from snapmetrics.operators import moderation as MO
 from snapmetrics.operators import quality as Q
+from snapmetrics.operators import recommend as R
 from snapmetrics.operators import updates as U
 from snapmetrics.plans.storage import fresh_location, write_parquet
 from snapmetrics.schemas import KEYS, TABLE_NAMES, VARCHAR_LIMITS
@@ -472,3 +473,9 @@ def user_activity_clusters(spark, location):
 
 def daily_like_forecast(spark, location):
     return ML.daily_like_forecast(_t(spark, location).likes)
+
+
+def like_recommendations(spark, location):
+    """Recommend unliked photos from creators each user already likes, learned from likes."""
+    t = _t(spark, location)
+    return R.like_recommendations(t.likes, t.photos)

@@ -89,3 +89,23 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     flat_error = sum(abs(history - actual.get(d, 0)) for d in days) / len(days)
     assert all(v >= 0 for v in forecast.values())
     assert model_error <= 1.1 * flat_error
+
+
+def test_recommendations_skip_liked_photos_beyond_the_first_k(spark):
+    from snapmetrics.operators.recommend import like_recommendations
+    # Made-up likes: creator 1 posts photos 100-129; user 2 likes the twelve most popular
+    # ones, so recommendations must reach past the creator's first k photos.
+    photos = spark.createDataFrame([(p, "u", 1, T0, None) for p in range(100, 130)]
+                                   + [(200, "u", 2, T0, None)], SCHEMAS["photos"])
+    fans = [(u, p, T0) for p in range(100, 130) for u in range(10, 10 + (130 - p) // 3)]
+    own = [(2, p, T0) for p in range(100, 112)] + [(1, 200, T0)]
+    likes = spark.createDataFrame(fans + own, SCHEMAS["likes"])
+    got = [r for r in like_recommendations(likes, photos, k=5).collect() if r.user_id == 2]
+    assert [r.rec_rank for r in sorted(got, key=lambda r: r.rec_rank)] == [1, 2, 3, 4, 5]
+    chosen = [r.photo_id for r in sorted(got, key=lambda r: r.rec_rank)]
+    popularity = {p: (130 - p) // 3 for p in range(100, 130)}
+    unliked = sorted(range(112, 130), key=lambda p: (-popularity[p], p))
+    assert chosen == unliked[:5]
+    assert all(r.affinity == 12 and r.creator_id == 1 for r in got)
+    own_creator = [r for r in like_recommendations(likes, photos, k=5).collect() if r.user_id == 1]
+    assert all(r.creator_id != 1 for r in own_creator)
