@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmetrics.functions.numeric import rounded_ratio, zero_if_null
-from snapmetrics.operators import measures as M
 from snapmetrics.operators.engagement import photo_likers
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmetrics.operators import measures as M
-from snapmetrics.streaming.core import (latest_counts, null_safe_join, running_count,
+from snapmetrics.streaming.core import (latest_counts, running_count,
                                         start_append, start_update_log)
 
 
