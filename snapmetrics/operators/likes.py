@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def like_state(likes: DataFrame) -> DataFrame:
@@ -39,6 +40,49 @@ def classify_likes(likes: DataFrame, users: DataFrame, photos: DataFrame) -> Dat
     return marked.select("user_id", "photo_id", "created_at", reason.alias("reason"))
 
 
+def micros(column: str = "created_at"):
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {column})")
+
+
+def session_rows(likes: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Like rows that take part in sessions, tagged with their gap-wide time bucket."""
+    gap = gap_minutes * 60 * 1_000_000
+    return (likes.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+            .select("user_id", "photo_id", "created_at",
+                    F.floor(micros() / gap).alias("bucket")))
+
+
+def session_buckets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per (user, bucket): first and last time and row count; and distinct (user, bucket, photo)."""
+    summaries = rows.groupBy("user_id", "bucket").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+        F.count(F.lit(1)).alias("like_rows"))
+    return summaries, rows.select("user_id", "bucket", "photo_id").distinct()
+
+
+def sessions_from_buckets(summaries: DataFrame, pairs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from bucket summaries: the skew-safe half of :func:`like_sessions`."""
+    gap = gap_minutes * 60 * 1_000_000
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    previous_bucket = F.lag("bucket").over(by_bucket)
+    previous_last = F.lag(micros("last_at")).over(by_bucket)
+    starts = (previous_bucket.isNull() | (previous_bucket != F.col("bucket") - 1)
+              | (previous_last < micros("first_at") - gap))
+    flagged = summaries.withColumn("start_at", F.when(starts, F.col("first_at")))
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    assigned = flagged.withColumn("session", F.last("start_at", ignorenulls=True).over(running))
+    stats = assigned.groupBy("user_id", "session").agg(
+        F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
+        F.sum("like_rows").alias("like_rows"))
+    photos = (pairs.join(assigned.select("user_id", "bucket", "session"), ["user_id", "bucket"])
+              .groupBy("user_id", "session").agg(F.countDistinct("photo_id").alias("photos")))
+    return (stats.join(photos, ["user_id", "session"], "left")
+            .select("user_id", "session_start", "session_end",
+                    F.col("like_rows").cast(T.LongType()).alias("like_rows"),
+                    F.coalesce("photos", F.lit(0).cast(T.LongType())).alias("photos")))
+
+
 def like_sessions(likes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each user's likes grouped into sessions split by gaps of more than ``gap_minutes``.
 
@@ -50,31 +94,13 @@ def like_sessions(likes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     than a gap earlier. The per-user window therefore runs over bucket
     summaries, at most (time span / gap) rows per user however many likes a
     heavy liker has; the likes themselves are only aggregated by (user,
-    bucket) and by (user, session), both partially aggregated shuffles. A gap
-    of exactly ``gap_minutes`` continues a session. The result does not
-    depend on arrival order.
+    bucket) and (user, bucket, photo), both partially aggregated shuffles. A
+    gap of exactly ``gap_minutes`` continues a session. Bucket summaries are
+    order-independent, so the streaming form in
+    :mod:`snapmetrics.streaming.likes` gives the same result.
     """
-    gap = gap_minutes * 60 * 1_000_000
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', created_at)")
-    rows = (likes.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-            .select("user_id", "photo_id", "created_at", micros.alias("t"))
-            .withColumn("bucket", F.floor(F.col("t") / gap)))
-    buckets = rows.groupBy("user_id", "bucket").agg(F.min("t").alias("first_t"),
-                                                    F.max("t").alias("last_t"))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    previous_bucket = F.lag("bucket").over(by_bucket)
-    previous_last = F.lag("last_t").over(by_bucket)
-    starts = (previous_bucket.isNull() | (previous_bucket != F.col("bucket") - 1)
-              | (previous_last < F.col("first_t") - gap))
-    flagged = buckets.withColumn("start_t", F.when(starts, F.col("first_t")))
-    running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = flagged.select("user_id", "bucket",
-                              F.last("start_t", ignorenulls=True).over(running).alias("session_t"))
-    assigned = rows.join(sessions, ["user_id", "bucket"])
-    return (assigned.groupBy("user_id", "session_t")
-            .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("like_rows"), F.countDistinct("photo_id").alias("photos"))
-            .select("user_id", "session_start", "session_end", "like_rows", "photos"))
+    summaries, pairs = session_buckets(session_rows(likes, gap_minutes))
+    return sessions_from_buckets(summaries, pairs, gap_minutes)
 
 
 LIKE_STATE_SQL = """

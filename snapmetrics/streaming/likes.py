@@ -1,4 +1,4 @@
-"""Streaming jobs over the like log: clean ingestion, per-photo and per-hour counts."""
+"""Streaming jobs over the like log: clean ingestion, per-photo, per-hour and per-session counts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from snapmetrics.operators.likes import session_rows, sessions_from_buckets
 from snapmetrics.streaming.core import (latest_counts, null_safe_join, running_count,
                                         start_append, start_update_log)
 
@@ -81,6 +82,34 @@ def read_hourly_like_windows(spark: SparkSession, table: str) -> DataFrame:
                       F.coalesce("photos", zero).alias("photos"))
 
 
+def like_session_buckets(likes: DataFrame, table: str, checkpoint: str, gap_minutes: int = 30,
+                         available_now: bool = True) -> list[StreamingQuery]:
+    """Maintain the bucket summaries and photo pairs that like sessions are computed from.
+
+    Summaries (first time, last time, rows per user and gap-wide bucket) are
+    an update log whose values only move one way; distinct (user, bucket,
+    photo) rows go to the exactly-once file sink. Neither depends on the
+    order in which likes arrive.
+    """
+    rows = session_rows(likes, gap_minutes)
+    summaries = rows.groupBy("user_id", "bucket").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+        F.count(F.lit(1)).alias("like_rows"))
+    pairs = rows.select("user_id", "bucket", "photo_id").dropDuplicates()
+    return [start_update_log(summaries, f"{table}/buckets", f"{checkpoint}/buckets",
+                             "session_buckets", available_now),
+            start_append(pairs, f"{table}/pairs", f"{checkpoint}/pairs", "session_pairs",
+                         available_now)]
+
+
+def read_like_sessions(spark: SparkSession, table: str, gap_minutes: int = 30) -> DataFrame:
+    """Current sessions from the streamed bucket summaries and photo pairs."""
+    summaries = spark.read.parquet(f"{table}/buckets").groupBy("user_id", "bucket").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+        F.max("like_rows").alias("like_rows"))
+    return sessions_from_buckets(summaries, spark.read.parquet(f"{table}/pairs"), gap_minutes)
+
+
 LIKE_INGEST_DEDUP_SQL = "SELECT DISTINCT user_id, photo_id, created_at FROM likes"
 
 STREAM_PHOTO_LIKE_COUNTS_SQL = """

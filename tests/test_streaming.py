@@ -107,3 +107,22 @@ def test_interaction_dedup_stream(spark, scratch):
                      con.execute(SE.STREAM_INTERACTION_DEDUP_SQL).df())
     assert_same_rows(spark.read.parquet(os.path.join(scratch, "rows")),
                      con.execute("SELECT DISTINCT * FROM user_interactions").df())
+
+
+def test_like_sessions_from_a_stream_in_any_order(spark, scratch):
+    source = os.path.join(scratch, "source")
+    table = pq.read_table(os.path.join(data_root(), "odd", "likes.parquet"))
+    folder = os.path.join(source, "likes.parquet")
+    os.makedirs(folder)
+    # Files arrive newest slice first, so late rows come before early ones.
+    parts = 4
+    size = -(-table.num_rows // parts)
+    for order, i in enumerate(reversed(range(parts))):
+        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{order:03d}.parquet"))
+    out, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    for query in SL.like_session_buckets(stream_table(spark, source, "likes", max_files_per_trigger=1),
+                                         out, checkpoint):
+        run_available(query)
+    from snapmetrics.operators.likes import LIKE_SESSIONS_SQL
+    expected = duck(os.path.join(data_root(), "odd")).execute(LIKE_SESSIONS_SQL).df()
+    assert_same_rows(SL.read_like_sessions(spark, out), expected)
