@@ -52,7 +52,7 @@ def influencer_scores(users: DataFrame, photos: DataFrame, likes: DataFrame,
     ``ideal`` and ``potential`` are (minimum followers, minimum engagement).
     The rate is not a percentage and is NULL without followers.
     """
-    m = M.engagement(users, photos, likes, comments, posters_only=False)
+    m = M.engagement(users, photos, likes, comments, posters_only=False, with_posts=False)
     m = m.join(M.followers(follows).withColumnRenamed("uid", "id"), "id", "left") \
         .withColumn("followers", F.coalesce(F.col("followers"), F.lit(0).cast(T.LongType())))
     f, e = F.col("followers"), F.col("engagement")

@@ -105,16 +105,21 @@ def activity(users: DataFrame, photos: DataFrame, likes: DataFrame,
 
 
 def engagement(users: DataFrame, photos: DataFrame, likes: DataFrame,
-               comments: DataFrame, posters_only: bool) -> DataFrame:
-    """id, username, posts, likers_received, comments_received, engagement.
+               comments: DataFrame, posters_only: bool, with_posts: bool = True) -> DataFrame:
+    """id, username, [posts,] likers_received, comments_received, engagement.
 
     With ``posters_only`` only users owning a photo are kept (inner join on
-    the posts branch); otherwise every user appears, zero-filled.
+    the posts branch); otherwise every user appears, zero-filled. The posts
+    branch is skipped when neither the filter nor ``with_posts`` needs it.
     """
-    users_posts = attach(users, posts(photos), how="inner" if posters_only else "left")
-    out = users_posts
+    if posters_only or with_posts:
+        out = attach(users, posts(photos), how="inner" if posters_only else "left")
+        kept = ["posts"]
+    else:
+        out = users.select("id", "username")
+        kept = []
     for measure in (likers_received(photos, likes), comments_received(photos, comments)):
         out = out.join(measure.withColumnRenamed("uid", "id"), "id", "left")
-    out = out.select("id", "username", "posts",
+    out = out.select("id", "username", *kept,
                      *zero_if_null("likers_received", "comments_received"))
     return out.withColumn("engagement", F.col("likers_received") + F.col("comments_received"))
