@@ -15,10 +15,9 @@ Scale notes:
 - Connected components use the alternating large-star / small-star rounds of
   Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC
   2014), which converge in O(log^2 n) rounds regardless of the diameter.
-- Similar creators use MinHash signatures (one ``min`` aggregate per hash,
-  partially aggregated, so a creator with millions of followers costs one
-  row per hash) and banded locality-sensitive hashing for candidates, whose
-  exact Jaccard is then verified by joins.
+- Similar creators use exact prefix filtering with positional pruning
+  applied to classes of entries before pairing, with positions from a
+  global sort, and verify every candidate's Jaccard exactly.
 - Friend-of-friend suggestions and two-hop reach are, by definition, the
   paths u -> v -> w; their volume is the sum over v of in-degree times
   out-degree. The path join is keyed on v, hot keys are split at run time
@@ -28,11 +27,14 @@ Scale notes:
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmetrics.functions.numeric import zero_if_null
+from snapmetrics.plans.positions import positions_within
 from snapmetrics.plans.storage import reliable_checkpoint
 
 
@@ -232,47 +234,60 @@ def two_hop_reach(users: DataFrame, follows: DataFrame) -> DataFrame:
 
 # Similar creators -------------------------------------------------------------------------
 
-def similar_creators(users: DataFrame, follows: DataFrame, threshold: float = 0.5,
-                     bands: int = 64, rows_per_band: int = 3) -> DataFrame:
-    """Pairs of users whose follower sets have Jaccard similarity of at least ``threshold``.
-
-    Candidates come from MinHash LSH: a pair is a candidate when all
-    ``rows_per_band`` hashes of some band agree, which happens with
-    probability 1 - (1 - J^r)^b (above 99.98% at J = 0.5 with the defaults).
-    Every candidate's similarity is then computed exactly, so reported
-    values are exact and no pair below ``threshold`` is reported.
+def similar_creators(users: DataFrame, follows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All pairs of users whose follower sets have Jaccard similarity of at least ``threshold``.
+
+    Exact, by prefix filtering with positional pruning (Xiao, Wang, Lin and
+    Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+    Followers are ordered rarest first; a pair with Jaccard >= t must share a
+    follower within both sets' first ``s - ceil(t s) + 1`` (the prefix), and
+    at their first shared prefix follower, one plus the smaller number of
+    followers left after it must reach ``ceil(t (s1 + s2) / (1 + t))``.
+    Because frequent followers come last, a follower of very many sets is in
+    the prefix of small sets only, and the pruning is applied to classes of
+    (follower, set size, followers left) before any entries are paired, so
+    entries that cannot qualify together, such as two size-2 sets sharing
+    only a prolific follower, are never paired. Positions within a set come
+    from :func:`snapmetrics.plans.positions.positions_within`, so a
+    celebrity's follower set is never sorted in one task. Candidates are then
+    verified exactly.
     """
+    t = Fraction(threshold).limit_denominator(1000)
+    num, den = t.numerator, t.denominator
     ids = users.where(F.col("id").isNotNull()).select(F.col("id").alias("a")).distinct()
     followers = reliable_checkpoint(
         follows.where(F.col("follower_id").isNotNull() & F.col("followee_id").isNotNull())
         .select(F.col("followee_id").alias("a"), F.col("follower_id").alias("f")).distinct()
         .join(ids, "a", "left_semi"))
     sizes = followers.groupBy("a").agg(F.count(F.lit(1)).alias("size"))
-    hashes = bands * rows_per_band
-    signature = followers.groupBy("a").agg(
-        *[F.min(F.xxhash64(F.col("f"), F.lit(i))).alias(f"h{i}") for i in range(hashes)])
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows_per_band + j}") for j in range(rows_per_band)])
-                 .alias("key"))
-        for b in range(bands)])
-    buckets = reliable_checkpoint(
-        signature.select("a", F.explode(band_keys).alias("bk")).select("a", "bk.band", "bk.key"))
-    left = buckets.select(F.col("a").alias("user_a"), "band", "key")
-    right = buckets.select(F.col("a").alias("user_b"), "band", "key")
-    candidates = (left.join(right, ["band", "key"]).where(F.col("user_a") < F.col("user_b"))
-                  .select("user_a", "user_b").distinct())
+    frequency = followers.groupBy("f").agg(F.count(F.lit(1)).alias("freq"))
+    ordered = followers.join(frequency, "f").join(sizes, "a")
+    positioned = positions_within(ordered, "a", [F.col("freq"), F.col("f")])
+    ceil_ts = F.floor((F.col("size") * num + (den - 1)) / den)
+    prefix = reliable_checkpoint(
+        positioned.where(F.col("position") <= F.col("size") - ceil_ts + 1)
+        .select("f", "a", "size", (F.col("size") - F.col("position")).alias("rem")))
+    classes = prefix.select("f", "size", "rem").distinct()
+    c1 = classes.select("f", F.col("size").alias("s1"), F.col("rem").alias("r1"))
+    c2 = classes.select("f", F.col("size").alias("s2"), F.col("rem").alias("r2"))
+    overlap_needed = F.floor(((F.col("s1") + F.col("s2")) * num + (num + den - 1)) / (num + den))
+    compatible = (c1.join(c2, "f")
+                  .where((F.col("s2") * den >= F.col("s1") * num)
+                         & (F.col("s2") * num <= F.col("s1") * den)
+                         & (F.least("r1", "r2") + 1 >= overlap_needed)))
+    e1 = prefix.select("f", F.col("a").alias("user_a"), F.col("size").alias("s1"), F.col("rem").alias("r1"))
+    e2 = prefix.select("f", F.col("a").alias("user_b"), F.col("size").alias("s2"), F.col("rem").alias("r2"))
+    candidates = (e1.join(compatible, ["f", "s1", "r1"]).join(e2, ["f", "s2", "r2"])
+                  .where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct())
     size_a = sizes.select(F.col("a").alias("user_a"), F.col("size").alias("size_a"))
     size_b = sizes.select(F.col("a").alias("user_b"), F.col("size").alias("size_b"))
-    bounded = (candidates.join(size_a, "user_a").join(size_b, "user_b")
-               .where(F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b")))
-    shared = (bounded.join(followers.select(F.col("a").alias("user_a"), "f"), "user_a")
+    shared = (candidates.join(followers.select(F.col("a").alias("user_a"), "f"), "user_a")
               .join(followers.select(F.col("a").alias("user_b"), "f"), ["user_b", "f"])
               .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("shared")))
-    scored = shared.join(bounded, ["user_a", "user_b"]).select(
-        "user_a", "user_b",
-        (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return (shared.join(size_a, "user_a").join(size_b, "user_b")
+            .where(F.col("shared") * den >= union * num)
+            .select("user_a", "user_b", (F.col("shared") / union).cast(T.DoubleType()).alias("similarity")))
 
 
 # Equivalent SQL (DuckDB), run by the tests for the exact graph reports.
@@ -359,3 +374,13 @@ def follower_community_labels(users: DataFrame, follows: DataFrame, max_rounds:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return (labels.join(sizes, "label")
             .select("id", F.col("label").alias("community_id"), "community_size"))
+
+SIMILAR_CREATORS_SQL = """
+WITH f AS (SELECT DISTINCT followee_id AS a, follower_id AS f FROM follows
+           WHERE follower_id IS NOT NULL AND followee_id IN (SELECT id FROM users)),
+sz AS (SELECT a, count(*) AS n FROM f GROUP BY a),
+sh AS (SELECT x.a AS user_a, y.a AS user_b, count(*) AS shared FROM f x JOIN f y ON x.f = y.f AND x.a < y.a
+       GROUP BY 1, 2)
+SELECT sh.user_a, sh.user_b, CAST(sh.shared AS DOUBLE) / (sa.n + sb.n - sh.shared) AS similarity
+FROM sh JOIN sz sa ON sa.a = sh.user_a JOIN sz sb ON sb.a = sh.user_b
+WHERE 2 * sh.shared >= sa.n + sb.n - sh.shared"""

@@ -22,43 +22,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapmetrics.plans.storage import reliable_checkpoint
-
-_PARTITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-
+from snapmetrics.plans.positions import positions_within
 
 def creator_positions(photos: DataFrame, popularity: DataFrame) -> DataFrame:
     """(photo_id, owner, likers, position): 1-based rank of each photo within its creator.
 
-    Order is likers descending, then photo id. The sorted table is
-    checkpointed before row ids are read, so recomputation cannot move
-    range boundaries.
+    Order is likers descending, then photo id; see
+    :func:`snapmetrics.plans.positions.positions_within`.
     """
-    ranked = (photos.where(F.col("user_id").isNotNull() & F.col("id").isNotNull())
+    listed = (photos.where(F.col("user_id").isNotNull() & F.col("id").isNotNull())
               .select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner")).distinct()
               .join(popularity, "photo_id", "left")
-              .select("photo_id", "owner", F.coalesce("likers", F.lit(0).cast(T.LongType())).alias("likers"))
-              .orderBy("owner", F.col("likers").desc(), "photo_id"))
-    numbered = reliable_checkpoint(ranked.withColumn("row_id", F.monotonically_increasing_id()))
-    numbered = numbered.select("photo_id", "owner", "likers",
-                               F.shiftright("row_id", _PARTITION_BITS).alias("part"),
-                               (F.col("row_id").bitwiseAND((1 << _PARTITION_BITS) - 1)).alias("row"))
-    sizes = numbered.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
-    indexed = numbered.join(F.broadcast(offsets), "part") \
-        .select("photo_id", "owner", "likers", (F.col("offset") + F.col("row")).alias("index"))
-    starts = indexed.groupBy("owner").agg(F.min("index").alias("start"))
-    return indexed.join(starts, "owner").select(
-        "photo_id", "owner", "likers", (F.col("index") - F.col("start") + 1).alias("position"))
+              .select("photo_id", "owner", F.coalesce("likers", F.lit(0).cast(T.LongType())).alias("likers")))
+    return positions_within(listed, "owner", [F.col("likers").desc(), F.col("photo_id")])
 
 
 def like_recommendations(likes: DataFrame, photos: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` unliked photos per user from creators the user already likes.
 
     Columns: user_id, photo_id, creator_id, affinity, likers, rec_rank.
-    The number of partitions of the sort is bounded by the shuffle
-    partitions, so the offset table is small and broadcast.
     """
     owners = photos.where(F.col("user_id").isNotNull()) \
         .select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner"))

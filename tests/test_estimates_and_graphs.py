@@ -108,11 +108,25 @@ def test_similar_creators_against_brute_force(spark):
     for a, b in combinations(sorted(follower_sets), 2):
         j = len(follower_sets[a] & follower_sets[b]) / len(follower_sets[a] | follower_sets[b])
         exact[(a, b)] = j
-    qualifying = {p for p, j in exact.items() if j >= 0.5}
+    qualifying = {p: j for p, j in exact.items() if j >= 0.5}
     got = {(r.user_a, r.user_b): r.similarity for r in jobs.similar_creators(spark, location).collect()}
-    assert len(qualifying & set(got)) >= 0.95 * len(qualifying)
-    for pair, s in got.items():
-        assert exact[pair] >= 0.4 and abs(s - exact[pair]) <= 0.05
+    assert set(got) == set(qualifying)
+    assert all(abs(got[p] - qualifying[p]) < 1e-12 for p in got)
+
+
+def test_similar_creators_with_a_prolific_follower(spark):
+    from datetime import datetime
+
+    from snapmetrics.schemas import SCHEMAS
+    # Made-up graph: account 999 follows every creator 1..60, and each creator has
+    # one other follower of its own; creator 61 is followed by 999 alone.
+    t = datetime(2024, 1, 1)
+    ids = list(range(1, 62)) + [999] + list(range(1001, 1061))
+    users = spark.createDataFrame([(i, f"u{i}", t) for i in ids], SCHEMAS["users"])
+    rows = [(999, c, t) for c in range(1, 62)] + [(1000 + c, c, t) for c in range(1, 61)]
+    got = {(r.user_a, r.user_b): r.similarity
+           for r in GA.similar_creators(users, spark.createDataFrame(rows, SCHEMAS["follows"])).collect()}
+    assert got == {(c, 61): 0.5 for c in range(1, 61)}
 
 
 def test_components_on_a_chain(spark):
