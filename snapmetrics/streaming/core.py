@@ -23,6 +23,7 @@ incrementally.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,15 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _unique(name: str) -> str:
+    """Query names must be unique among a session's active queries."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def start_append(stream: DataFrame, path: str, checkpoint: str, name: str,
                  available_now: bool = True) -> StreamingQuery:
     """Append ``stream`` to a Parquet folder with the exactly-once file sink."""
-    writer = (stream.writeStream.format("parquet").outputMode("append").queryName(name)
+    writer = (stream.writeStream.format("parquet").outputMode("append").queryName(_unique(name))
               .option("path", path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -81,7 +87,7 @@ def start_update_log(aggregate: DataFrame, path: str, checkpoint: str, name: str
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    writer = (aggregate.writeStream.outputMode("update").queryName(name)
+    writer = (aggregate.writeStream.outputMode("update").queryName(_unique(name))
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     if available_now:
         writer = writer.trigger(availableNow=True)
