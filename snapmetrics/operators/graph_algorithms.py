@@ -68,7 +68,21 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
     computation via a sparse linear system", 2005). Its Jacobi rounds need no
     global scalar, so ``rounds_per_checkpoint`` rounds run as one job; the
     state is then checkpointed and the L1 change of the last round checked.
-    Rounds stop when that change is below ``tolerance``.
+    Rounds stop when that change is below ``tolerance``; since a round
+    contracts the error by d, the error is then below tolerance * d / (1 - d)
+    wherever the rounds started.
+
+    That bound lets every checkpoint restart from an extrapolated point: the
+    slowest parts of the error shrink by d or -d per round (closed groups
+    of accounts that follow only each other, and the large strongly
+    connected core, whose rate is just below d), and
+    (x_k - d^2 x_(k-2)) / (1 - d^2) removes both from three consecutive
+    rounds, in the spirit of the extrapolation methods of Kamvar,
+    Haveliwala, Manning and Golub (WWW 2003). Other slow parts (longer
+    closed cycles) can grow under it, so once a chunk of rounds shrinks the
+    change by less than d^(rounds / 2), where plain rounds guarantee
+    d^rounds, extrapolation stops for good and plain rounds finish the job.
+    The answer is unchanged; only the number of rounds falls.
     """
     nodes = users.where(F.col("id").isNotNull()).select("id").distinct()
     edges = user_edges(users, follows)
@@ -91,19 +105,31 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
                       .groupBy(F.col("dst").alias("id"))
                       .agg(F.sum(F.col("x") * F.col("w")).alias("incoming")))
     fresh = lambda incoming: F.lit(teleport) + F.lit(damping) * F.coalesce(incoming, F.lit(0.0))
+    # Plain rounds join the fixed node list; the last two rounds of a chunk join
+    # the previous state instead, to carry the values extrapolation needs.
+    advance = lambda base, x, *keep: (base.join(step(x), "id", "left")
+                                      .select("id", *keep, fresh("incoming").alias("x")))
+    square = damping * damping
     state = reliable_checkpoint(state.withColumn("x", F.lit(1.0 / n)))
-    rounds = 0
+    rounds_per_checkpoint = max(rounds_per_checkpoint, 3)
+    guaranteed = damping ** (rounds_per_checkpoint / 2)
+    extrapolate, last_change, rounds = True, None, 0
     while rounds < max_rounds:
-        for _ in range(rounds_per_checkpoint - 1):
-            state = nodes_only.join(step(state), "id", "left").select("id", fresh("incoming").alias("x"))
+        for _ in range(rounds_per_checkpoint - 2):
+            state = advance(nodes_only, state)
+        state = advance(state.withColumnRenamed("x", "older"), state, "older")
         state = reliable_checkpoint(
-            state.select("id", F.col("x").alias("before")).join(step(state), "id", "left")
-            .select("id", "before", fresh("incoming").alias("x")))
+            advance(state.withColumnRenamed("x", "before"), state, "older", "before")
+            .withColumn("ahead", (F.col("x") - F.lit(square) * F.col("older")) / F.lit(1.0 - square)))
         rounds += rounds_per_checkpoint
         change = state.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
-        state = state.select("id", "x")
         if change < tolerance:
+            state = state.select("id", "x")
             break
+        if last_change is not None and change > last_change * guaranteed:
+            extrapolate = False
+        last_change = change
+        state = state.select("id", F.col("ahead" if extrapolate else "x").alias("x"))
     total = state.select(F.sum("x")).scalar()
     return (state.join(in_degree, "id", "left")
             .select("id", *zero_if_null("followers"), (F.col("x") / total).alias("rank")))

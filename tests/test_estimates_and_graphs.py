@@ -95,6 +95,38 @@ def test_pagerank_matches_power_iteration(spark):
     assert all(got[v][1] == followers[v] for v in ids)
 
 
+def _solve_pagerank(ids, edges, damping=0.85):
+    """PageRank by a dense linear solve, the dangling mass spread evenly."""
+    index = {v: i for i, v in enumerate(ids)}
+    n = len(ids)
+    p = np.zeros((n, n))
+    for a, b in edges:
+        p[index[a], index[b]] = 1.0
+    out = p.sum(axis=1)
+    p[out > 0] /= out[out > 0][:, None]
+    p[out == 0] = 1.0 / n
+    rank = np.linalg.solve(np.eye(n) - damping * p.T, np.full(n, (1 - damping) / n))
+    return {v: rank[index[v]] / rank.sum() for v in ids}
+
+
+@pytest.mark.parametrize("rounds_per_checkpoint", [5])
+def test_pagerank_on_closed_cycles(spark, rounds_per_checkpoint):
+    # Closed 2-, 3- and 4-cycles whose error only rotates, a chain into a
+    # dangling user, a user outside the graph and a self-follow: the rounds
+    # must still converge to the exact ranks however often they extrapolate.
+    ids = list(range(1, 16))
+    edges = [(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 7), (7, 8), (8, 9), (9, 6),
+             (10, 1), (10, 3), (11, 10), (12, 11), (12, 13), (13, 14), (14, 6), (11, 11)]
+    users = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    follows = spark.createDataFrame(edges + [(1, 2), (99, 1)], "follower_id bigint, followee_id bigint")
+    got = {r.id: r.rank for r in GA.follower_pagerank(
+        users, follows, rounds_per_checkpoint=rounds_per_checkpoint).collect()}
+    expected = _solve_pagerank(ids, [(a, b) for a, b in edges if a != b])
+    assert set(got) == set(ids)
+    for v in ids:
+        assert abs(got[v] - expected[v]) <= 1e-8 * expected[v]
+
+
 def test_similar_creators_against_brute_force(spark):
     location = os.path.join(data_root(), "sf0.001")
     con = duckdb.connect()
