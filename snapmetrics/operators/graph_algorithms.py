@@ -27,6 +27,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 
 from snapmetrics.functions.numeric import zero_if_null
 from snapmetrics.plans.positions import positions_within
-from snapmetrics.plans.storage import reliable_checkpoint
+from snapmetrics.plans.storage import bucketed_table, reliable_checkpoint
 
 
 def user_edges(users: DataFrame, follows: DataFrame) -> DataFrame:
@@ -84,22 +85,50 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
     d^rounds, extrapolation stops for good and plain rounds finish the job.
     The answer is unchanged; only the number of rounds falls.
     """
-    nodes = users.where(F.col("id").isNotNull()).select("id").distinct()
+    nodes = reliable_checkpoint(users.where(F.col("id").isNotNull()).select("id").distinct())
+    n = nodes.count()
     edges = user_edges(users, follows)
     out_degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
     in_degree = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
-    # The weighted edges are checkpointed once and reused every round; the per-round
-    # state is one value per user, which adaptive execution broadcasts into the edge
-    # join whenever its measured size allows, so the edges are then never shuffled.
-    weighted = reliable_checkpoint(
-        edges.join(out_degree.withColumnRenamed("id", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    nodes_only = reliable_checkpoint(nodes)
-    state = nodes_only
-    n = state.count()
     if n == 0:
         return nodes.select("id", F.lit(0).cast(T.LongType()).alias("followers"),
                             F.lit(None).cast(T.DoubleType()).alias("rank"))
+    weighted = edges.join(out_degree.withColumnRenamed("id", "src"), "src") \
+        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
+    run = lambda w, v: _pagerank_rounds(w, v, n, damping, tolerance, max_rounds, rounds_per_checkpoint)
+    if _state_fits_broadcast(users.sparkSession, n):
+        # Adaptive execution broadcasts the per-user state into the edge join
+        # every round, so the checkpointed edges never move.
+        state = run(reliable_checkpoint(weighted), nodes)
+    else:
+        # Beyond the broadcast limit, the edges and the node list are written
+        # once as tables bucketed by user: a round then shuffles only the state
+        # to the edges and the contributions, partially aggregated per
+        # destination, to the node list, never the edges themselves.
+        with bucketed_table(weighted, "src", "pagerank_edges") as bucketed_edges, \
+                bucketed_table(nodes, "id", "pagerank_nodes") as bucketed_nodes:
+            state = run(bucketed_edges, bucketed_nodes)
+    total = state.select(F.sum("x")).scalar()
+    return (state.join(in_degree, "id", "left")
+            .select("id", *zero_if_null("followers"), (F.col("x") / total).alias("rank")))
+
+
+_STATE_ROW_BYTES = 32  # one (id bigint, x double) row of the per-user state, with row overhead
+
+
+def _state_fits_broadcast(spark, n: int) -> bool:
+    """Whether n rows of PageRank state fit under the session's broadcast join limit."""
+    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) \
+        or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"\s*(-?\d+)\s*([a-z]*)\s*", str(limit).lower()).groups()
+    scale = 1024 ** "bkmgtp".index(unit[0]) if unit else 1
+    return 0 <= n * _STATE_ROW_BYTES <= int(number) * scale
+
+
+def _pagerank_rounds(weighted: DataFrame, nodes_only: DataFrame, n: int, damping: float,
+                     tolerance: float, max_rounds: int, rounds_per_checkpoint: int) -> DataFrame:
+    """Jacobi rounds of x = (1 - d)/n + d * P^T x over n nodes; the checkpointed (id, x)."""
+    state = nodes_only
     teleport = (1.0 - damping) / n
     step = lambda x: (weighted.join(x.select(F.col("id").alias("src"), "x"), "src")
                       .groupBy(F.col("dst").alias("id"))
@@ -130,9 +159,7 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
             extrapolate = False
         last_change = change
         state = state.select("id", F.col("ahead" if extrapolate else "x").alias("x"))
-    total = state.select(F.sum("x")).scalar()
-    return (state.join(in_degree, "id", "left")
-            .select("id", *zero_if_null("followers"), (F.col("x") / total).alias("rank")))
+    return state
 
 
 # Connected components -----------------------------------------------------------------

@@ -109,18 +109,25 @@ def _solve_pagerank(ids, edges, damping=0.85):
     return {v: rank[index[v]] / rank.sum() for v in ids}
 
 
-@pytest.mark.parametrize("rounds_per_checkpoint", [5])
-def test_pagerank_on_closed_cycles(spark, rounds_per_checkpoint):
+@pytest.mark.parametrize("rounds_per_checkpoint, broadcast_limit", [(5, None), (10, "-1")])
+def test_pagerank_on_closed_cycles(spark, rounds_per_checkpoint, broadcast_limit):
     # Closed 2-, 3- and 4-cycles whose error only rotates, a chain into a
     # dangling user, a user outside the graph and a self-follow: the rounds
     # must still converge to the exact ranks however often they extrapolate.
+    # With broadcast joins disabled the rounds run on bucketed tables instead.
     ids = list(range(1, 16))
     edges = [(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 7), (7, 8), (8, 9), (9, 6),
              (10, 1), (10, 3), (11, 10), (12, 11), (12, 13), (13, 14), (14, 6), (11, 11)]
     users = spark.createDataFrame([(i,) for i in ids], "id bigint")
     follows = spark.createDataFrame(edges + [(1, 2), (99, 1)], "follower_id bigint, followee_id bigint")
-    got = {r.id: r.rank for r in GA.follower_pagerank(
-        users, follows, rounds_per_checkpoint=rounds_per_checkpoint).collect()}
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if broadcast_limit:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        got = {r.id: r.rank for r in GA.follower_pagerank(
+            users, follows, rounds_per_checkpoint=rounds_per_checkpoint).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     expected = _solve_pagerank(ids, [(a, b) for a, b in edges if a != b])
     assert set(got) == set(ids)
     for v in ids:
