@@ -113,11 +113,11 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
             .select("id", *zero_if_null("followers"), (F.col("x") / total).alias("rank")))
 
 
-_STATE_ROW_BYTES = 32  # one (id bigint, x double) row of the per-user state, with row overhead
+_STATE_ROW_BYTES = 32  # one row of two 8-byte columns of per-user state, with row overhead
 
 
 def _state_fits_broadcast(spark, n: int) -> bool:
-    """Whether n rows of PageRank state fit under the session's broadcast join limit."""
+    """Whether n rows of per-user state fit under the session's broadcast join limit."""
     limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) \
         or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"\s*(-?\d+)\s*([a-z]*)\s*", str(limit).lower()).groups()
@@ -406,11 +406,25 @@ def follower_community_labels(users: DataFrame, follows: DataFrame, max_rounds:
     e = (directed.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
          .agg(F.count(F.lit(1)).alias("directions"))
          .where(F.col("directions") == 2).select("a", "b"))
-    both = reliable_checkpoint(
-        e.select(F.col("a").alias("u"), F.col("b").alias("v"))
-        .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    both = (e.select(F.col("a").alias("u"), F.col("b").alias("v"))
+            .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
     labels = reliable_checkpoint(users.where(F.col("id").isNotNull()).select("id").distinct()
                                  .withColumn("label", F.col("id")))
+    if _state_fits_broadcast(users.sparkSession, labels.count()):
+        # Adaptive execution broadcasts the labels into the link join each round.
+        labels = _propagate_labels(reliable_checkpoint(both), labels, max_rounds)
+    else:
+        # Too many users to broadcast: the links are written once bucketed by the
+        # neighbour, so each round shuffles only the labels, never the links.
+        with bucketed_table(both, "v", "community_links") as links:
+            labels = _propagate_labels(links, labels, max_rounds)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return (labels.join(sizes, "label")
+            .select("id", F.col("label").alias("community_id"), "community_size"))
+
+
+def _propagate_labels(both: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
+    """Label propagation rounds over directed links (u, v); the checkpointed (id, label)."""
     for _ in range(max_rounds):
         votes = (both.join(labels.select(F.col("id").alias("v"), "label"), "v").select("u", "label")
                  .unionByName(labels.select(F.col("id").alias("u"), "label")))
@@ -424,9 +438,8 @@ def follower_community_labels(users: DataFrame, follows: DataFrame, max_rounds:
         labels = updated.select("id", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return (labels.join(sizes, "label")
-            .select("id", F.col("label").alias("community_id"), "community_size"))
+    return labels
+
 
 SIMILAR_CREATORS_SQL = """
 WITH f AS (SELECT DISTINCT followee_id AS a, follower_id AS f FROM follows

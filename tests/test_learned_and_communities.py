@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapmetrics.operators import graph_algorithms as GA
@@ -17,23 +18,42 @@ from tests.conftest import data_root
 T0 = datetime(2024, 5, 1, 12)
 
 
-def test_communities_split_at_one_way_follows(spark):
+def _with_broadcast_limit(spark, limit, run):
+    """Run ``run()`` with the session's broadcast join limit set to ``limit`` (None: as is)."""
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if limit:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        return run()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+@pytest.mark.parametrize("broadcast_limit", [None, "-1"])
+def test_communities_split_at_one_way_follows(spark, broadcast_limit):
     # Two groups of mutual followers joined by one mutual pair, and a celebrity
-    # (id 100) whom everyone follows without being followed back.
+    # (id 100) whom everyone follows without being followed back. With broadcast
+    # joins disabled the rounds run on a bucketed link table instead.
     groups = [[1, 2, 3, 4], [5, 6, 7, 8]]
     rows = [(a, b, T0) for g in groups for a in g for b in g if a != b]
     rows += [(4, 5, T0)] + [(a, 100, T0) for g in groups for a in g]
     ids = [1, 2, 3, 4, 5, 6, 7, 8, 100, 200]
     users = spark.createDataFrame([(i, f"u{i}", T0) for i in ids], SCHEMAS["users"])
     follows = spark.createDataFrame(rows, SCHEMAS["follows"])
-    got = {r.id: (r.community_id, r.community_size)
-           for r in GA.follower_community_labels(users, follows).collect()}
+    got = {r.id: (r.community_id, r.community_size) for r in _with_broadcast_limit(
+        spark, broadcast_limit, lambda: GA.follower_community_labels(users, follows).collect())}
     assert len({got[i][0] for i in groups[0]}) == 1 and len({got[i][0] for i in groups[1]}) == 1
     assert got[1][0] != got[5][0]
     assert got[1][1] == 4 and got[5][1] == 4
     assert got[100] == (100, 1) and got[200] == (200, 1)
 
 
+def test_communities_same_with_and_without_broadcast(spark):
+    t = load_dataset(spark, os.path.join(data_root(), "sf0.001"))
+    run = lambda: sorted(tuple(r) for r in GA.follower_community_labels(t.users, t.follows).collect())
+    assert _with_broadcast_limit(spark, None, run) == _with_broadcast_limit(spark, "-1", run)
+
+
 def test_spam_scores_flag_repeats_and_bursts(spark):
     # Made-up comments: one author posts the same text five times in a minute.
     spam = [(i, "BUY NOW", 9, 50, T0 + timedelta(seconds=i)) for i in range(5)]
