@@ -185,21 +185,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(moved.unionByName(anchors))
 
 
-def component_labels(users: DataFrame, follows: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component_id) for every linked user; the label is the component's smallest id.
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """(id, component_id) for every node of undirected pairs (u, v); the label is the smallest id.
 
-    Rounds stop when the edges form stars: no node has two smaller
+    Rounds go on until the edges form stars: no node has two smaller
     neighbours, and no node has both a smaller and a larger one.
     """
-    e = undirected_edges(users, follows)
-    edges = reliable_checkpoint(_both_ways(e.select(F.col("a").alias("u"), F.col("b").alias("v"))))
-    for _ in range(max_rounds):
+    edges = reliable_checkpoint(_both_ways(pairs))
+    settled = False
+    while not settled:
         edges = reliable_checkpoint(_small_star(_large_star(edges)))
         sides = edges.groupBy("u").agg(F.count(F.when(F.col("v") < F.col("u"), 1)).alias("lo"),
                                        F.count(F.when(F.col("v") > F.col("u"), 1)).alias("hi"))
-        unsettled = sides.where((F.col("lo") > 1) | ((F.col("lo") > 0) & (F.col("hi") > 0)))
-        if unsettled.limit(1).count() == 0:
-            break
+        settled = sides.where((F.col("lo") > 1) | ((F.col("lo") > 0) & (F.col("hi") > 0))).isEmpty()
     children = edges.where(F.col("u") > F.col("v")).select(F.col("u").alias("id"),
                                                           F.col("v").alias("component_id"))
     roots = edges.where(F.col("u") < F.col("v")).select(F.col("u").alias("id")).distinct() \
@@ -207,6 +205,12 @@ def component_labels(users: DataFrame, follows: DataFrame, max_rounds: int = 100
     return children.unionByName(roots)
 
 
+def component_labels(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """(id, component_id) for every linked user, ignoring the direction of follows."""
+    return connected_components(
+        undirected_edges(users, follows).select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+
 def follow_components(users: DataFrame, follows: DataFrame) -> DataFrame:
     """Connected component of every user, ignoring direction, with the component's size."""
     labels = component_labels(users, follows)
