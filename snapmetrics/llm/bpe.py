@@ -80,7 +80,7 @@ class Automaton:
                 before, state = left_born, self.halves[state][1]
             else:
                 before, token = right_born + 1, self.halves[token][0]
-        if len(self.transitions) > 2_000_000:
+        if len(self.transitions) > 500_000:
             self.transitions.clear()
         self.transitions[key] = present
         return present
@@ -162,7 +162,7 @@ class PackedWords(dict):
     A full table becomes the old one; words still in use move on from there.
     """
 
-    def __init__(self, automaton: Automaton, most: int = 300_000) -> None:
+    def __init__(self, automaton: Automaton, most: int = 150_000) -> None:
         super().__init__()
         self.automaton, self.most, self.old = automaton, most, {}
 
