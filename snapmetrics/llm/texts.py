@@ -14,11 +14,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows handed to Python at once. Texts have no greatest length, so far fewer than Spark's 10,000.
+BATCH_ROWS = 2000
 Measure = Callable[[list[str]], dict[str, Sequence]]
 
 
 def text_function(measure: Measure, schema: str) -> Callable[[Column], Column]:
-    """A function of a string column that returns a struct column with ``schema``."""
+    """A function of a string column that returns a struct column with ``schema``.
+
+    Lowers the session's Arrow batches to ``BATCH_ROWS`` rows if they are larger.
+    """
+    conf, key = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, str(BATCH_ROWS))
 
     @F.pandas_udf(schema)
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
