@@ -18,14 +18,16 @@ from __future__ import annotations
 import json
 import re
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmetrics.llm.texts import text_function
+from snapmetrics.llm.texts import measure_texts, text_function
 
 #: The published split pattern of the byte-level vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -80,7 +82,7 @@ class Automaton:
                 before, state = left_born, self.halves[state][1]
             else:
                 before, token = right_born + 1, self.halves[token][0]
-        if len(self.transitions) > 500_000:
+        if len(self.transitions) > 250_000:
             self.transitions.clear()
         self.transitions[key] = present
         return present
@@ -194,6 +196,26 @@ def load_automaton(path: str) -> Automaton:
         return compile_automaton(json.load(file))
 
 
+def text_encoder(shared) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to packed ids that builds its tables on first use in a worker."""
+    state: dict = {}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if not state:
+            specials = shared.value.specials
+            longest_first = sorted(specials, key=len, reverse=True)
+            state.update(words=PackedWords(shared.value), split=regex.compile(SPLIT).findall,
+                         special=re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+                         if specials else None)
+        return [encode_text(text, **state) for text in texts]
+
+    return encode
+
+
+def decode_ids(packed: bytes, labels: list[bytes]) -> str:
+    return b"".join(map(labels.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def token_encoder(spark: SparkSession, automaton: Automaton):
     """Column function from text to ``ids`` (packed little-endian 32-bit) and ``n_tokens``.
 
@@ -201,19 +223,13 @@ def token_encoder(spark: SparkSession, automaton: Automaton):
     reads them. An empty or null text has no tokens. The vocabulary fixes the
     size of the automaton, so it is broadcast.
     """
-    shared, state = spark.sparkContext.broadcast(automaton), {}
+    encode = text_encoder(spark.sparkContext.broadcast(automaton))
 
-    def encode(texts: list[str]) -> dict[str, list]:
-        if not state:
-            specials = shared.value.specials
-            longest_first = sorted(specials, key=len, reverse=True)
-            state.update(words=PackedWords(shared.value), split=regex.compile(SPLIT).findall,
-                         special=re.compile(f"({'|'.join(map(re.escape, longest_first))})")
-                         if specials else None)
-        packed = [encode_text(text, **state) for text in texts]
+    def measure(texts: list[str]) -> dict[str, list]:
+        packed = encode(texts)
         return {"ids": packed, "n_tokens": [len(p) // 4 for p in packed]}
 
-    return text_function(encode, "ids binary, n_tokens long")
+    return text_function(measure, "ids binary, n_tokens long")
 
 
 def token_decoder(spark: SparkSession, automaton: Automaton):
@@ -221,20 +237,27 @@ def token_decoder(spark: SparkSession, automaton: Automaton):
     shared = spark.sparkContext.broadcast(automaton.labels)
 
     @F.pandas_udf("string")
-    def decode(packed):
-        label = shared.value.__getitem__
-        return packed.map(lambda ids: None if ids is None else b"".join(
-            map(label, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace"))
+    def decode(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda ids: None if ids is None else decode_ids(ids, shared.value))
 
     return decode
 
 
-def encode_and_decode(docs, automaton: Automaton, id_col: str = "doc_id", text_col: str = "text"):
-    """One row per document: id, ``n_tokens``, packed ``ids`` and the ``decoded`` text."""
-    spark = docs.sparkSession
-    encoded = docs.select(id_col, token_encoder(spark, automaton)(F.col(text_col)).alias("e"))
-    return encoded.select(id_col, "e.n_tokens", "e.ids",
-                          token_decoder(spark, automaton)(F.col("e.ids")).alias("decoded"))
+def encode_and_decode(docs: DataFrame, automaton: Automaton, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """One row per document: id, ``n_tokens``, packed ``ids`` and the text they ``decoded`` to.
+
+    Both directions run in one worker, which halves the memory of two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    encode = text_encoder(shared)
+
+    def both(texts: list[str]) -> dict[str, list]:
+        packed = encode(texts)
+        return {"n_tokens": [len(p) // 4 for p in packed], "ids": packed,
+                "decoded": [decode_ids(p, shared.value.labels) for p in packed]}
+
+    return measure_texts(docs, text_function(both, "n_tokens long, ids binary, decoded string"), id_col, text_col)
 
 
 def digest(packed_or_text: Column) -> Column:
