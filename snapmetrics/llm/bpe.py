@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 import struct
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -42,21 +43,25 @@ def byte_names() -> dict[str, int]:
 
 @dataclass
 class Automaton:
-    """States, arcs and removals. Texts inside it are bytes written as Latin-1 characters."""
+    """States, arcs and removals. Texts inside it are bytes written as Latin-1 characters.
+
+    Every Python worker holds a copy, so tables are arrays by token, and a pair
+    of tokens is one number: the first shifted by 32 bits, plus the second.
+    """
 
     labels: list[bytes]
     #: Every token an arc carries, and -1 for each text that only begins one.
     prefixes: dict[str, int]
-    halves: dict[int, tuple[int, int]] = field(default_factory=dict)
-    born: dict[int, int] = field(default_factory=dict)
-    removed: dict[tuple[int, int], int] = field(default_factory=dict)
-    transitions: dict[tuple[int, int], bool] = field(default_factory=dict)
+    removed: dict[int, int] = field(default_factory=dict)
+    transitions: dict[int, bool] = field(default_factory=dict)
     specials: dict[str, int] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.left, self.right, self.born = (array("i", [-1]) * len(self.labels) for _ in range(3))
+
     def add_gadget(self, left: int, right: int, merged: int, step: int) -> None:
-        self.removed[left, right] = step
-        self.halves[merged] = (left, right)
-        self.born[merged] = step
+        self.removed[left << 32 | right] = step
+        self.left[merged], self.right[merged], self.born[merged] = left, right, step
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` can follow the token that led to ``state``.
@@ -65,24 +70,24 @@ class Automaton:
         at some step the two neighbours at the border were themselves merged.
         Of equal merges the left one comes first, hence the extra one.
         """
-        key = (state, token)
+        key = state << 32 | token
         known = self.transitions.get(key)
         if known is not None:
             return known
-        born, before, present = self.born, len(self.born) + 1, True
+        born, before, present = self.born, len(self.removed) + 1, True
         while True:
-            step = self.removed.get((state, token))
+            step = self.removed.get(state << 32 | token)
             if step is not None and step < before:
                 present = False
                 break
-            left_born, right_born = born.get(state, -1), born.get(token, -1)
+            left_born, right_born = born[state], born[token]
             if left_born < 0 and right_born < 0:
                 break
             if left_born > right_born:
-                before, state = left_born, self.halves[state][1]
+                before, state = left_born, self.right[state]
             else:
-                before, token = right_born + 1, self.halves[token][0]
-        if len(self.transitions) > 250_000:
+                before, token = right_born + 1, self.left[token]
+        if len(self.transitions) >= 150_000:
             self.transitions.clear()
         self.transitions[key] = present
         return present
@@ -140,12 +145,12 @@ def compile_automaton(definition: dict) -> Automaton:
     for step, merge in enumerate(definition["model"]["merges"]):
         left, right = merge if isinstance(merge, list) else merge.split(" ")
         u, v, w = vocabulary[left], vocabulary[right], vocabulary[left + right]
-        if w in automaton.born:
+        if automaton.born[w] >= 0:
             raise ValueError(f"two merges make the token {left + right!r}")
         reachable = arcs.get(plain(left)) == u and arcs.get(plain(right)) == v \
             and automaton.has_arc(u, v)
         automaton.add_gadget(u, v, w, step)
-        automaton.transitions.pop((u, v), None)
+        automaton.transitions.pop(u << 32 | v, None)
         if reachable:
             arcs[plain(left + right)] = w
     automaton.transitions.clear()
@@ -164,7 +169,7 @@ class PackedWords(dict):
     A full table becomes the old one; words still in use move on from there.
     """
 
-    def __init__(self, automaton: Automaton, most: int = 150_000) -> None:
+    def __init__(self, automaton: Automaton, most: int = 80_000) -> None:
         super().__init__()
         self.automaton, self.most, self.old = automaton, most, {}
 
