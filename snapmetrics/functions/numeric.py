@@ -28,7 +28,8 @@ def rounded_ratio(numerator, denominator, places: int = 2, scale: int = 1) -> Co
     unit = 10 ** places
     n = _c(numerator).cast(_WIDE) * F.lit(scale * unit).cast(_WIDE)
     d = F.nullif(_c(denominator).cast(_WIDE), F.lit(0).cast(_WIDE))
-    magnitude = F.floor((F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2))
+    # Integer division: a decimal quotient keeps few places and would be rounded twice.
+    magnitude = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     return (magnitude * sign).cast(T.DoubleType()) / F.lit(float(unit))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmetrics.schemas import KEYS
+from snapmetrics.sources.tables import CAST_ON_READ
 
 # Columns each NULL audit tests, per table.
 NULL_AUDIT_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -184,16 +185,22 @@ def table_key_report(tables, names: Sequence[str]) -> DataFrame:
 
     ``repeated_key_rows`` = rows whose key has no NULL minus distinct such
     keys; a multi-column ``count(DISTINCT a, b)`` skips keys with a NULL.
+    Columns that were cast on reading are read as well, so a value that
+    cannot be cast fails the report.
     """
     parts = []
     for name in names:
         key = list(KEYS[name])
         df = tables[name]
         complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        parts.append(df.agg(
+        cast = [f.name for f in df.schema if f.metadata.get(CAST_ON_READ)]
+        # The digest is NULL for an empty table only; the filter keeps it, and so its columns, in the plan.
+        report = df.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
             F.count(F.when(~complete, 1)).alias("null_key_rows"),
-            (F.count(F.when(complete, 1)) - F.countDistinct(*key)).alias("repeated_key_rows")))
+            (F.count(F.when(complete, 1)) - F.countDistinct(*key)).alias("repeated_key_rows"),
+            *([F.bit_xor(F.xxhash64(*cast)).alias("digest")] if cast else []))
+        parts.append(report.where("digest IS NOT NULL OR row_count = 0").drop("digest") if cast else report)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 from snapmetrics.schemas import OPTIONAL_COLUMNS, SCHEMAS, TABLE_NAMES
 
 
+#: Metadata of columns whose stored type differs from the declared one.
+CAST_ON_READ = "cast_on_read"
+
+
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds an unconvertible one."""
 
@@ -61,9 +65,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                 f"column {name}.{field.name} of type {source.dataType.simpleString()} "
                 f"cannot be cast to {field.dataType.simpleString()}")
         column = F.col(f"`{source.name}`")
-        if source.dataType != field.dataType:
-            column = column.cast(field.dataType)
-        columns.append(column.alias(field.name))
+        if source.dataType == field.dataType:
+            columns.append(column.alias(field.name))
+            continue
+        cast = column.try_cast(field.dataType)
+        failed = F.raise_error(F.concat(F.lit(f"{name}.{field.name} cannot be cast: "), column.cast("string")))
+        columns.append(F.when(column.isNotNull() & cast.isNull(), failed.cast(field.dataType)).otherwise(cast)
+                       .alias(field.name, metadata={CAST_ON_READ: True}))
     return df.select(*columns)
 
 

@@ -48,7 +48,8 @@ def read_photo_like_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hour_start(column: str = "created_at"):
-    return F.date_trunc("hour", F.col(column)).cast(T.TimestampNTZType())
+    """The hour of a time as stored; unlike ``date_trunc``, a window ignores the session's time zone."""
+    return F.window(column, "1 hour")["start"]
 
 
 def hourly_like_windows(likes: DataFrame, table: str, checkpoint: str,

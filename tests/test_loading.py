@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from snapmetrics.operators.quality import table_key_report
 from snapmetrics.sources.tables import SchemaError, load_dataset, read_table
 from tests.conftest import data_root
 
@@ -45,3 +46,19 @@ def test_text_ids_that_do_not_parse_fail_at_run_time(spark):
                    os.path.join(folder, "users.parquet"))
     with pytest.raises(Exception):
         read_table(spark, folder, "users").collect()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_report_fails_on_a_bad_value_outside_the_key(spark, ansi):
+    folder = tempfile.mkdtemp(prefix="load-test-")
+    pq.write_table(pa.table({"id": [1, 2], "username": ["a", "b"],
+                             "created_at": ["2024-01-01 10:00:00", "not a time"]}),
+                   os.path.join(folder, "users.parquet"))
+    saved = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        users = read_table(spark, folder, "users")
+        with pytest.raises(Exception, match="cannot be cast"):
+            table_key_report({"users": users}, ["users"]).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", saved)

@@ -85,6 +85,17 @@ def test_hourly_windows_count_late_rows(spark, scratch):
     assert_same_rows(SL.read_hourly_like_windows(spark, table), expected)
 
 
+def test_hours_are_those_of_the_stored_time(spark):
+    # 02:30 does not exist in New York on this day.
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00' AS created_at")
+        assert times.select(SL.hour_start().cast("string")).first()[0] == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+
+
 def test_follow_backs_stream_matches_batch(spark, scratch):
     location = os.path.join(data_root(), "odd")
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
