@@ -27,7 +27,6 @@ Scale notes:
 
 from __future__ import annotations
 
-import re
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -36,7 +35,7 @@ from pyspark.sql import types as T
 
 from snapmetrics.functions.numeric import zero_if_null
 from snapmetrics.plans.positions import positions_within
-from snapmetrics.plans.storage import bucketed_table, reliable_checkpoint
+from snapmetrics.plans.storage import reliable_checkpoint
 
 
 def user_edges(users: DataFrame, follows: DataFrame) -> DataFrame:
@@ -83,48 +82,25 @@ def follower_pagerank(users: DataFrame, follows: DataFrame, damping: float = 0.8
     closed cycles) can grow under it, so once a chunk of rounds shrinks the
     change by less than d^(rounds / 2), where plain rounds guarantee
     d^rounds, extrapolation stops for good and plain rounds finish the job.
-    The answer is unchanged; only the number of rounds falls.
+    The answer is unchanged; only the number of rounds falls. Ranks that have
+    not settled after ``max_rounds`` are an error.
     """
     nodes = reliable_checkpoint(users.where(F.col("id").isNotNull()).select("id").distinct())
     n = nodes.count()
-    edges = user_edges(users, follows)
-    out_degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
-    in_degree = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
     if n == 0:
         return nodes.select("id", F.lit(0).cast(T.LongType()).alias("followers"),
                             F.lit(None).cast(T.DoubleType()).alias("rank"))
-    weighted = edges.join(out_degree.withColumnRenamed("id", "src"), "src") \
-        .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w"))
-    run = lambda w, v: _pagerank_rounds(w, v, n, damping, tolerance, max_rounds, rounds_per_checkpoint)
-    if _state_fits_broadcast(users.sparkSession, n):
-        # Adaptive execution broadcasts the per-user state into the edge join
-        # every round, so the checkpointed edges never move.
-        state = run(reliable_checkpoint(weighted), nodes)
-    else:
-        # Beyond the broadcast limit, the edges and the node list are written
-        # once as tables bucketed by user: a round then shuffles only the state
-        # to the edges and the contributions, partially aggregated per
-        # destination, to the node list, never the edges themselves.
-        with bucketed_table(weighted, "src", "pagerank_edges") as bucketed_edges, \
-                bucketed_table(nodes, "id", "pagerank_nodes") as bucketed_nodes:
-            state = run(bucketed_edges, bucketed_nodes)
+    edges = user_edges(users, follows)
+    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    weighted = reliable_checkpoint(edges.join(out_degree, "src")
+                                   .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
+    state = _pagerank_rounds(weighted, nodes, n, damping, tolerance, max_rounds, rounds_per_checkpoint)
     total = state.select(F.sum("x")).scalar()
-    return (state.join(in_degree, "id", "left")
+    followers = weighted.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
+    return (state.join(followers, "id", "left")
             .select("id", *zero_if_null("followers"), (F.col("x") / total).alias("rank")))
 
 
-_STATE_ROW_BYTES = 32  # one row of two 8-byte columns of per-user state, with row overhead
-
-
-def _state_fits_broadcast(spark, n: int) -> bool:
-    """Whether n rows of per-user state fit under the session's broadcast join limit."""
-    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) \
-        or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"\s*(-?\d+)\s*([a-z]*)\s*", str(limit).lower()).groups()
-    scale = 1024 ** "bkmgtp".index(unit[0]) if unit else 1
-    return 0 <= n * _STATE_ROW_BYTES <= int(number) * scale
-
-
 def _pagerank_rounds(weighted: DataFrame, nodes_only: DataFrame, n: int, damping: float,
                      tolerance: float, max_rounds: int, rounds_per_checkpoint: int) -> DataFrame:
     """Jacobi rounds of x = (1 - d)/n + d * P^T x over n nodes; the checkpointed (id, x)."""
@@ -153,13 +129,12 @@ def _pagerank_rounds(weighted: DataFrame, nodes_only: DataFrame, n: int, damping
         rounds += rounds_per_checkpoint
         change = state.agg(F.sum(F.abs(F.col("x") - F.col("before")))).first()[0]
         if change < tolerance:
-            state = state.select("id", "x")
-            break
+            return state.select("id", "x")
         if last_change is not None and change > last_change * guaranteed:
             extrapolate = False
         last_change = change
         state = state.select("id", F.col("ahead" if extrapolate else "x").alias("x"))
-    return state
+    raise RuntimeError(f"ranks still change by {last_change} after {rounds} rounds")
 
 
 # Connected components -----------------------------------------------------------------
@@ -393,56 +368,53 @@ FROM users LEFT JOIN d ON users.id = d.u LEFT JOIN r ON users.id = r.u"""
 
 # Communities ---------------------------------------------------------------------------
 
-def follower_community_labels(users: DataFrame, follows: DataFrame, max_rounds: int = 20) -> DataFrame:
+def follower_community_labels(users: DataFrame, follows: DataFrame) -> DataFrame:
     """Communities by label propagation (Raghavan, Albert and Kumara, Phys. Rev. E 2007).
 
     Density is judged on mutual follows: two users are linked when each
     follows the other, so one-way follows of celebrities, which would pull
     everyone into one label, do not merge communities. Every user starts
-    with its own id as label. In each round a user adopts the label most
-    common among its linked neighbours, counting its own label as one vote;
-    ties go to the smallest label, so rounds are deterministic. Votes are
-    counted per (user, label) with partial aggregation. Rounds stop when no
-    label changes or after ``max_rounds``; users without mutual links keep
-    their own id.
+    with its own id as label and adopts the label most common among its
+    linked neighbours, counting its own label as one vote; ties go to the
+    smallest label. Users without mutual links keep their own id.
+
+    Linked users never change in the same round, so every change makes more
+    links agree, or as many on a smaller label. Labels therefore always
+    settle, and rounds go on until they have.
     """
     directed = user_edges(users, follows)
     e = (directed.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
          .agg(F.count(F.lit(1)).alias("directions"))
          .where(F.col("directions") == 2).select("a", "b"))
-    both = (e.select(F.col("a").alias("u"), F.col("b").alias("v"))
-            .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    links = reliable_checkpoint(e.select(F.col("a").alias("u"), F.col("b").alias("v"))
+                                .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
     labels = reliable_checkpoint(users.where(F.col("id").isNotNull()).select("id").distinct()
                                  .withColumn("label", F.col("id")))
-    if _state_fits_broadcast(users.sparkSession, labels.count()):
-        # Adaptive execution broadcasts the labels into the link join each round.
-        labels = _propagate_labels(reliable_checkpoint(both), labels, max_rounds)
-    else:
-        # Too many users to broadcast: the links are written once bucketed by the
-        # neighbour, so each round shuffles only the labels, never the links.
-        with bucketed_table(both, "v", "community_links") as links:
-            labels = _propagate_labels(links, labels, max_rounds)
+    turn = 0
+    while not (wanted := reliable_checkpoint(_wanted_labels(links, labels, turn))).isEmpty():
+        # Of linked users that want to change, the one with the lowest draw goes first.
+        rivals = (links.join(wanted.select(F.col("id").alias("u"), "draw"), "u")
+                  .groupBy(F.col("v").alias("id")).agg(F.min("draw").alias("rival")))
+        first = (wanted.join(rivals, "id", "left").where("rival IS NULL OR draw < rival")
+                 .select("id", F.col("wanted").alias("new")))
+        labels = reliable_checkpoint(labels.join(first, "id", "left")
+                                     .select("id", F.coalesce("new", "label").alias("label")))
+        turn += 1
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return (labels.join(sizes, "label")
             .select("id", F.col("label").alias("community_id"), "community_size"))
 
 
-def _propagate_labels(both: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
-    """Label propagation rounds over directed links (u, v); the checkpointed (id, label)."""
-    for _ in range(max_rounds):
-        votes = (both.join(labels.select(F.col("id").alias("v"), "label"), "v").select("u", "label")
-                 .unionByName(labels.select(F.col("id").alias("u"), "label")))
-        counts = votes.groupBy("u", "label").agg(F.count(F.lit(1)).alias("n"))
-        best = counts.groupBy("u").agg(
-            F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("top"))
-        updated = reliable_checkpoint(
-            labels.join(best.select(F.col("u").alias("id"), (-F.col("top.neg")).alias("new")), "id", "left")
-            .select("id", F.col("label").alias("old"), F.coalesce("new", "label").alias("label")))
-        changed = updated.where(F.col("old") != F.col("label")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    return labels
+def _wanted_labels(links: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """(id, wanted, draw) of users whose neighbours prefer another label; draws differ every turn."""
+    votes = (links.join(labels.select(F.col("id").alias("v"), "label"), "v").select("u", "label")
+             .unionByName(labels.select(F.col("id").alias("u"), "label")))
+    counts = votes.groupBy("u", "label").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy(F.col("u").alias("id")).agg(
+        F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("top"))
+    return (labels.join(best.select("id", (-F.col("top.neg")).alias("wanted")), "id")
+            .where("wanted != label")
+            .select("id", "wanted", F.struct(F.xxhash64("id", F.lit(turn)).alias("hash"), "id").alias("draw")))
 
 
 SIMILAR_CREATORS_SQL = """

@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,26 +57,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-
-@contextmanager
-def bucketed_table(df: DataFrame, key: str, name: str) -> Iterator[DataFrame]:
-    """Write ``df`` bucketed by ``key`` to a new folder and yield it as a catalog table.
-
-    Spark forgets how a checkpoint was partitioned, so an iterative job that
-    joins the same large table every round would shuffle it every round.
-    A table bucketed into ``spark.sql.shuffle.partitions`` buckets on the
-    join key is read already partitioned: each round shuffles only the
-    small side. The catalog entry, under a new name, is dropped on exit;
-    the files stay in the checkpoint folder like every other output.
-    """
-    spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"{name}_{uuid.uuid4().hex[:12]}"
-    (df.repartition(buckets, key).write.bucketBy(buckets, key)
-     .option("path", fresh_location(spark, name)).saveAsTable(table))
-    try:
-        yield spark.table(table)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -114,7 +114,6 @@ def test_pagerank_on_closed_cycles(spark, rounds_per_checkpoint, broadcast_limit
     # Closed 2-, 3- and 4-cycles whose error only rotates, a chain into a
     # dangling user, a user outside the graph and a self-follow: the rounds
     # must still converge to the exact ranks however often they extrapolate.
-    # With broadcast joins disabled the rounds run on bucketed tables instead.
     ids = list(range(1, 16))
     edges = [(1, 2), (2, 1), (3, 4), (4, 5), (5, 3), (6, 7), (7, 8), (8, 9), (9, 6),
              (10, 1), (10, 3), (11, 10), (12, 11), (12, 13), (13, 14), (14, 6), (11, 11)]
@@ -182,3 +181,18 @@ def test_components_on_a_chain(spark):
            for r in GA.follow_components(users, follows).collect()}
     assert all(got[i] == (0, n) for i in range(n))
     assert got[n] == (n, 1)
+
+
+def test_unsettled_ranks_are_an_error(spark):
+    users = spark.createDataFrame([(i,) for i in range(1, 5)], "id bigint")
+    follows = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "follower_id bigint, followee_id bigint")
+    with pytest.raises(RuntimeError):
+        GA.follower_pagerank(users, follows, max_rounds=3, rounds_per_checkpoint=3)
+
+
+def test_communities_of_a_link_between_two_settle(spark):
+    # Two users who only follow each other would swap labels for ever if both changed at once.
+    users = spark.createDataFrame([(i, "u") for i in (1, 2, 3, 4)], "id bigint, username string")
+    follows = spark.createDataFrame([(1, 2), (2, 1), (3, 4), (4, 3)], "follower_id bigint, followee_id bigint")
+    got = {r.id: r.community_id for r in GA.follower_community_labels(users, follows).collect()}
+    assert got[1] == got[2] != got[3] == got[4]

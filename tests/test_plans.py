@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmetrics import jobs
-from snapmetrics.plans.storage import bucketed_table
 from tests.conftest import data_root
 
 REPORTS = ["creator_engagement_rank", "creator_engagement_dense_rank", "engagement_per_post",
@@ -79,20 +78,3 @@ def test_hot_photo_join_is_split_at_run_time(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def test_bucketed_table_side_is_not_shuffled(spark):
-    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        edges = spark.range(2000).select((F.col("id") % 97).alias("src"), F.col("id").alias("dst"))
-        state = spark.range(97).select(F.col("id"), (F.col("id") * 2).alias("x"))
-        with bucketed_table(edges, "src", "plan_edges") as bucketed:
-            joined = bucketed.join(state.withColumnRenamed("id", "src"), "src")
-            total = joined.agg(F.sum("x")).first()[0]
-            plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert total == sum((i % 97) * 2 for i in range(2000))
-        assert "Bucketed: true" in plan
-        assert plan.count("Exchange hashpartitioning") == 1
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
