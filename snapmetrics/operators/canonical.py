@@ -17,11 +17,9 @@ from snapmetrics.functions.text import fold, fold_tag
 
 def duplicate_usernames_folded(users: DataFrame) -> DataFrame:
     """Folded usernames held by more than one row, with the number of stored spellings."""
-    keyed = users.where(F.col("username").isNotNull()) \
-        .select("username", fold("username").alias("username_key"))
-    return (keyed.groupBy("username_key")
-            .agg(F.count(F.lit(1)).alias("duplicate_count"),
-                 F.countDistinct("username").alias("spellings"))
+    stored = users.where(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("n"))
+    return (stored.groupBy(fold("username").alias("username_key"))
+            .agg(F.sum("n").alias("duplicate_count"), F.count(F.lit(1)).alias("spellings"))
             .where(F.col("duplicate_count") > 1))
 
 
@@ -70,11 +68,11 @@ def interaction_types_folded(interactions: DataFrame) -> DataFrame:
     """Interactions per folded engagement type: rows, distinct whole rows, stored spellings.
 
     Rows are first counted per distinct whole row (grouping treats NULLs as
-    equal), so the fold runs once per distinct row and one more aggregate
-    gives all three measures; NULL types form one group.
+    equal), then per stored type, so only the few stored types are folded;
+    NULL types form one group.
     """
     whole = interactions.groupBy(*interactions.columns).agg(F.count(F.lit(1)).alias("copies"))
-    keyed = whole.withColumn("type_key", fold("engagement_type"))
-    return keyed.groupBy("type_key").agg(
-        F.sum("copies").alias("interaction_rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.countDistinct("engagement_type").alias("spellings"))
+    stored = whole.groupBy("engagement_type").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    return stored.withColumn("type_key", fold("engagement_type")).groupBy("type_key").agg(
+        F.sum("copies").alias("interaction_rows"), F.sum("rows").alias("distinct_rows"),
+        F.count("engagement_type").alias("spellings"))
