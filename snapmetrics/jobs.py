@@ -19,6 +19,7 @@ from snapmetrics.operators import activity as A
 from snapmetrics.operators import campaigns as C
 from snapmetrics.operators import canonical as K
 from snapmetrics.operators import content as T
+from snapmetrics.operators import creators as CR
 from snapmetrics.operators import engagement as E
 from snapmetrics.operators import estimates as X
 from snapmetrics.operators import graph as G
@@ -479,3 +480,25 @@ def like_recommendations(spark, location):
     """Recommend unliked photos from creators each user already likes, learned from likes."""
     t = _t(spark, location)
     return R.like_recommendations(t.likes, t.photos)
+
+
+# Creators over time ----------------------------------------------------------
+
+def creator_retention_curve(spark, location):
+    t = _t(spark, location)
+    return CR.creator_retention_curve(t.users, t.photos)
+
+
+def user_photo_tag_totals(spark, location):
+    t = _t(spark, location)
+    return CR.user_photo_tag_totals(t.users, t.photos, t.likes, t.comments, t.photo_tags)
+
+
+def creator_engagement_with_shares(spark, location):
+    t = _t(spark, location)
+    return CR.creator_engagement_with_shares(t.users, t.photos, t.likes, t.comments, t.user_interactions)
+
+
+def content_type_activity_correlation(spark, location):
+    t = _t(spark, location)
+    return CR.content_type_activity_correlation(t.users, t.photos, t.likes, t.comments)
