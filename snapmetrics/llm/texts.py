@@ -14,19 +14,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows handed to Python at once. Texts have no greatest length, so far fewer than Spark's 10,000.
-BATCH_ROWS = 2000
+#: Most rows and bytes handed to Python at once. Texts have no greatest length, so both are far below Spark's own.
+BATCH_ROWS, BATCH_BYTES = 2000, 2 << 20
 Measure = Callable[[list[str]], dict[str, Sequence]]
 
 
 def text_function(measure: Measure, schema: str) -> Callable[[Column], Column]:
     """A function of a string column that returns a struct column with ``schema``.
 
-    Lowers the session's Arrow batches to ``BATCH_ROWS`` rows if they are larger.
+    Sets the session's Arrow batches to at most ``BATCH_ROWS`` rows and about
+    ``BATCH_BYTES`` bytes; a longer text is never cut.
     """
-    conf, key = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
-        conf.set(key, str(BATCH_ROWS))
+    conf, prefix = SparkSession.active().conf, "spark.sql.execution.arrow."
+    if not 0 < int(conf.get(prefix + "maxRecordsPerBatch")) <= BATCH_ROWS:
+        conf.set(prefix + "maxRecordsPerBatch", str(BATCH_ROWS))
+    conf.set(prefix + "maxBytesPerBatch", f"{BATCH_BYTES}b")
 
     @F.pandas_udf(schema)
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
