@@ -348,13 +348,13 @@ def like_state(spark, location):
 
 
 def quarantine_likes(spark, location):
-    """Split the like log into a valid table and a quarantine table; return both, tagged."""
+    """Write valid likes and quarantined ones to a folder each, in one pass; return both, tagged."""
     t = _t(spark, location)
     classified = L.classify_likes(t.likes, t.users, t.photos)
-    staged = write_parquet(classified, fresh_location(spark, "likes_classified"))
-    valid = write_parquet(staged.where("reason IS NULL"), fresh_location(spark, "likes_valid"))
-    held = write_parquet(staged.where("reason IS NOT NULL"), fresh_location(spark, "likes_quarantine"))
-    return valid.unionByName(held)
+    table = fresh_location(spark, "likes_checked")
+    marked = classified.withColumn("quarantined", classified["reason"].isNotNull())
+    marked.write.mode("errorifexists").partitionBy("quarantined").parquet(table)
+    return spark.read.parquet(table).drop("quarantined")
 
 
 def like_sessions(spark, location):
@@ -394,62 +394,62 @@ def similar_creators(spark, location):
 
 
 # Streaming jobs -------------------------------------------------------------------------
-# Each run drains the input available now (trigger ``availableNow``) into a fresh folder
-# holding the output tables and the checkpoints; re-running a query against the same
-# checkpoint resumes it, which the streaming functions accept directly.
+# Each run drains the input available now (trigger ``availableNow``) into ``state``, a folder
+# holding the output tables and the checkpoints. A run on the folder of an earlier one resumes
+# where that stopped; without a folder, a job starts afresh in a new one.
 
 def _drain(queries) -> None:
     for query in queries if isinstance(queries, list) else [queries]:
         run_available(query)
 
 
-def like_ingest_dedup(spark, location):
+def like_ingest_dedup(spark, location, state=None):
     """Ingest the like log as a stream into a clean table of distinct like events."""
-    root = fresh_location(spark, "like_ingest_dedup")
+    root = state or fresh_location(spark, "like_ingest_dedup")
     _drain(SL.ingest_likes(stream_table(spark, location, "likes"), f"{root}/table",
                            f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_photo_like_counts(spark, location):
+def stream_photo_like_counts(spark, location, state=None):
     """Keep running like rows and distinct likers per photo over the like stream."""
-    root = fresh_location(spark, "stream_photo_like_counts")
+    root = state or fresh_location(spark, "stream_photo_like_counts")
     _drain(SL.photo_like_counts(stream_table(spark, location, "likes"), f"{root}/table",
                                 f"{root}/checkpoint"))
     return SL.read_photo_like_counts(spark, f"{root}/table")
 
 
-def stream_hourly_like_windows(spark, location):
+def stream_hourly_like_windows(spark, location, state=None):
     """Count likes per one-hour event-time window from the like stream, late rows included."""
-    root = fresh_location(spark, "stream_hourly_like_windows")
+    root = state or fresh_location(spark, "stream_hourly_like_windows")
     _drain(SL.hourly_like_windows(stream_table(spark, location, "likes"), f"{root}/table",
                                   f"{root}/checkpoint"))
     return SL.read_hourly_like_windows(spark, f"{root}/table")
 
 
-def stream_creator_engagement(spark, location):
+def stream_creator_engagement(spark, location, state=None):
     """Maintain each creator's distinct likers and comments as likes and comments stream in."""
     t = _t(spark, location)
-    root = fresh_location(spark, "stream_creator_engagement")
+    root = state or fresh_location(spark, "stream_creator_engagement")
     _drain(SE.creator_engagement(stream_table(spark, location, "likes"),
                                  stream_table(spark, location, "comments"), t.photos,
                                  f"{root}/table", f"{root}/checkpoint"))
     return SE.read_creator_engagement(spark, f"{root}/table", t.users, t.photos)
 
 
-def stream_follow_backs(spark, location):
+def stream_follow_backs(spark, location, state=None):
     """Detect follow-backs as follows stream in, late follows included."""
     t = _t(spark, location)
-    root = fresh_location(spark, "stream_follow_backs")
+    root = state or fresh_location(spark, "stream_follow_backs")
     _drain(SE.follow_backs(stream_table(spark, location, "follows"),
                            stream_table(spark, location, "follows"), t.users,
                            f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_interaction_dedup(spark, location):
+def stream_interaction_dedup(spark, location, state=None):
     """De-duplicate the interaction stream and count distinct interactions per type."""
-    root = fresh_location(spark, "stream_interaction_dedup")
+    root = state or fresh_location(spark, "stream_interaction_dedup")
     _drain(SE.interaction_dedup(stream_table(spark, location, "user_interactions"),
                                 f"{root}/table", f"{root}/counts", f"{root}/checkpoint"))
     return SE.read_interaction_counts(spark, f"{root}/counts")

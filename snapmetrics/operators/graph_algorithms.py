@@ -20,9 +20,9 @@ Scale notes:
   global sort, and verify every candidate's Jaccard exactly.
 - Friend-of-friend suggestions and two-hop reach are, by definition, the
   paths u -> v -> w; their volume is the sum over v of in-degree times
-  out-degree. The path join is keyed on v, hot keys are split at run time
-  by adaptive skew-join handling, and paths are partially aggregated per
-  (u, w) before they are shuffled.
+  out-degree. The path join is keyed on v, a v with very many paths is dealt
+  over several tasks, and paths are partially aggregated per (u, w) before
+  they are shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from snapmetrics.functions.numeric import zero_if_null
 from snapmetrics.plans.positions import positions_within
+from snapmetrics.plans.skew import join_by_output
 from snapmetrics.plans.storage import reliable_checkpoint
 
 
@@ -211,7 +212,7 @@ def follow_triangles(users: DataFrame, follows: DataFrame) -> DataFrame:
                 F.when(low_first, F.col("b")).otherwise(F.col("a")).alias("y")))
     first = oriented.select("x", F.col("y").alias("p"))
     second = oriented.select("x", F.col("y").alias("q"))
-    wedges = first.join(second, "x").where(F.col("p") < F.col("q"))
+    wedges = join_by_output(first, second, "x").where(F.col("p") < F.col("q"))
     closing = oriented.select(F.col("x").alias("p"), F.col("y").alias("q"))
     closing = closing.unionByName(closing.select(F.col("q").alias("p"), F.col("p").alias("q")))
     triangles = wedges.join(closing, ["p", "q"], "left_semi")
@@ -234,7 +235,7 @@ def follow_suggestions(users: DataFrame, follows: DataFrame, k: int = 5) -> Data
     e = reliable_checkpoint(user_edges(users, follows))
     first = e.select(F.col("src").alias("user_id"), F.col("dst").alias("via"))
     second = e.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id"))
-    paths = first.join(second, "via").where(F.col("candidate_id") != F.col("user_id"))
+    paths = join_by_output(first, second, "via").where(F.col("candidate_id") != F.col("user_id"))
     scores = paths.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("score"))
     followed = e.select(F.col("src").alias("user_id"), F.col("dst").alias("candidate_id"))
     fresh = scores.join(followed, ["user_id", "candidate_id"], "left_anti")
@@ -254,8 +255,7 @@ def two_hop_reach(users: DataFrame, follows: DataFrame) -> DataFrame:
            .join(ids.withColumnRenamed("id", "u"), "u", "left_semi"))
     edges = reliable_checkpoint(raw.select("w", "u"))
     direct = edges.where(F.col("w") != F.col("u"))
-    hop2 = (edges.select(F.col("w"), F.col("u").alias("v"))
-            .join(edges.select(F.col("w").alias("v"), "u"), "v")
+    hop2 = (join_by_output(edges.select("w", F.col("u").alias("v")), edges.select(F.col("w").alias("v"), "u"), "v")
             .select("w", "u").where(F.col("w") != F.col("u")))
     reach = direct.unionByName(hop2).distinct().groupBy("u").agg(F.count(F.lit(1)).alias("reach_2"))
     direct_n = direct.groupBy("u").agg(F.count(F.lit(1)).alias("direct"))

@@ -53,16 +53,8 @@ def session_rows(likes: DataFrame, gap_minutes: int = 30) -> DataFrame:
                     F.floor(micros() / gap).alias("bucket")))
 
 
-def session_buckets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (user, bucket): first and last time and row count; and distinct (user, bucket, photo)."""
-    summaries = rows.groupBy("user_id", "bucket").agg(
-        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
-        F.count(F.lit(1)).alias("like_rows"))
-    return summaries, rows.select("user_id", "bucket", "photo_id").distinct()
-
-
-def sessions_from_buckets(summaries: DataFrame, pairs: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions from bucket summaries: the skew-safe half of :func:`like_sessions`."""
+def buckets_in_sessions(summaries: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bucket summaries with ``session``, the time at which the bucket's session started."""
     gap = gap_minutes * 60 * 1_000_000
     by_bucket = Window.partitionBy("user_id").orderBy("bucket")
     previous_bucket = F.lag("bucket").over(by_bucket)
@@ -71,7 +63,12 @@ def sessions_from_buckets(summaries: DataFrame, pairs: DataFrame, gap_minutes: i
               | (previous_last < micros("first_at") - gap))
     flagged = summaries.withColumn("start_at", F.when(starts, F.col("first_at")))
     running = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    assigned = flagged.withColumn("session", F.last("start_at", ignorenulls=True).over(running))
+    return flagged.withColumn("session", F.last("start_at", ignorenulls=True).over(running))
+
+
+def sessions_from_buckets(summaries: DataFrame, pairs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions from bucket summaries and distinct (user, bucket, photo), as a stream keeps them."""
+    assigned = buckets_in_sessions(summaries, gap_minutes)
     stats = assigned.groupBy("user_id", "session").agg(
         F.min("first_at").alias("session_start"), F.max("last_at").alias("session_end"),
         F.sum("like_rows").alias("like_rows"))
@@ -93,14 +90,24 @@ def like_sessions(likes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     user's previous non-empty bucket is not the adjacent one, or ended more
     than a gap earlier. The per-user window therefore runs over bucket
     summaries, at most (time span / gap) rows per user however many likes a
-    heavy liker has; the likes themselves are only aggregated by (user,
-    bucket) and (user, bucket, photo), both partially aggregated shuffles. A
+    heavy liker has; the likes themselves are read and shuffled once, partially
+    aggregated by (user, bucket, photo). A
     gap of exactly ``gap_minutes`` continues a session. Bucket summaries are
     order-independent, so the streaming form in
     :mod:`snapmetrics.streaming.likes` gives the same result.
     """
-    summaries, pairs = session_buckets(session_rows(likes, gap_minutes))
-    return sessions_from_buckets(summaries, pairs, gap_minutes)
+    span = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("like_rows").alias("like_rows"))
+    # Both uses of per_photo must need the same rows and columns for its shuffle to be reused, hence
+    # two conditions that always hold: known buckets here, and a positive number of likes below.
+    rows = session_rows(likes, gap_minutes).where("bucket IS NOT NULL")
+    per_photo = rows.groupBy("user_id", "bucket", "photo_id").agg(
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("like_rows"))
+    sessions = buckets_in_sessions(
+        per_photo.groupBy("user_id", "bucket").agg(*span).where("like_rows > 0"), gap_minutes)
+    return (per_photo.join(sessions.select("user_id", "bucket", "session"), ["user_id", "bucket"])
+            .groupBy("user_id", "session").agg(*span, F.countDistinct("photo_id").alias("photos"))
+            .select("user_id", F.col("first_at").alias("session_start"), F.col("last_at").alias("session_end"),
+                    "like_rows", "photos"))
 
 
 LIKE_STATE_SQL = """

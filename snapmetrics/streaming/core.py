@@ -30,31 +30,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmetrics.schemas import SCHEMAS
 from snapmetrics.sources.tables import conform, table_path
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-
-
 def stream_table(spark: SparkSession, location: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``location`` as a stream with its declared schema.
+    """Read table ``name`` under ``location`` as a stream, cast to its declared schema like a batch read.
 
-    A table stored as a folder streams its part files; a table stored as a
-    single file streams the parent folder filtered to that file name.
+    The path is written as a pattern that fits only itself, because Spark
+    streams a single file by pattern only; a folder streams its part files.
     """
     path = table_path(location, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_single_file(spark, path):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
-    else:
-        stream = reader.parquet(path)
-    return conform(stream, name)
+    return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]"), name)
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:

@@ -32,13 +32,24 @@ def test_approx_creator_likers_within_error(spark, odd):
     assert all(got[u] == 0 for u, n in exact if n == 0)
 
 
+def test_approx_creator_comments_within_error(spark, odd):
+    exact = dict(duck(odd).execute("""
+        SELECT p.user_id, count(DISTINCT c.id) FROM photos p LEFT JOIN comments c ON c.photo_id = p.id
+        WHERE p.user_id IS NOT NULL GROUP BY 1""").fetchall())
+    got = {r.user_id: r.approx_comments for r in jobs.approx_creator_likers(spark, odd).collect()}
+    assert set(got) == set(exact)
+    assert sum(abs(got[u] - n) <= 0.05 * n for u, n in exact.items()) >= 0.95 * len(exact)
+
+
 def test_approx_hourly_likers_within_error(spark, odd):
-    exact = {h: (rows, likers) for h, rows, likers in duck(odd).execute("""
-        SELECT hour(created_at), count(*), count(DISTINCT user_id) FROM likes GROUP BY 1""").fetchall()}
+    exact = {h: counts for h, *counts in duck(odd).execute("""
+        SELECT hour(created_at), count(*), count(DISTINCT user_id), count(DISTINCT photo_id)
+        FROM likes GROUP BY 1""").fetchall()}
     for r in jobs.approx_hourly_likers(spark, odd).collect():
-        rows, likers = exact[r.like_hour]
+        rows, likers, photos = exact[r.like_hour]
         assert r.like_rows == rows
         assert abs(r.approx_likers - likers) <= 0.05 * likers
+        assert abs(r.approx_photos - photos) <= 0.05 * photos
 
 
 def test_engagement_quantiles_within_rank_error(spark, odd):

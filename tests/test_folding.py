@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from snapmetrics.functions.text import fold_value
 from snapmetrics.operators import canonical as K
+from snapmetrics.schemas import SCHEMAS
 from snapmetrics.sources.tables import load_dataset
 from tests.conftest import data_root
 
@@ -70,3 +71,15 @@ def test_tag_canonical_ids_matches_python(spark):
             key = fold_value(n, strip_hash=True)
             want[i] = (key, min(members[key]), len(members[key]))
     assert got == want
+
+
+def test_tag_usage_counts_all_spellings_together(spark):
+    table = lambda name, *rows: spark.createDataFrame(
+        [dict(zip(SCHEMAS[name].fieldNames(), [None] * 9)) | row for row in rows], SCHEMAS[name])
+    tags = table("tags", {"id": 1, "tag_name": "Sun"}, {"id": 2, "tag_name": " #sun"}, {"id": 3, "tag_name": "sea"},
+                 {"id": 4, "tag_name": "unused"})
+    photos = table("photos", {"id": 10, "user_id": 7}, {"id": 11, "user_id": 7}, {"id": 12, "user_id": 8})
+    links = table("photo_tags", *({"photo_id": p, "tag_id": t} for p, t in (
+        (10, 1), (10, 2), (11, 2), (12, 1), (12, 3), (99, 1), (None, 1), (10, None))))
+    found = {tuple(row) for row in K.tag_usage_canonical(tags, links, photos).collect()}
+    assert found == {(1, "sun", 3, 2, 4), (3, "sea", 1, 1, 1)}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmetrics import jobs
+from snapmetrics.plans.skew import join_by_output
 from tests.conftest import data_root
 
 REPORTS = ["creator_engagement_rank", "creator_engagement_dense_rank", "engagement_per_post",
@@ -78,3 +79,21 @@ def test_hot_photo_join_is_split_at_run_time(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_pairs_of_a_heavy_key_are_dealt_over_blocks(spark):
+    left = spark.range(600).select((F.col("id") % 3).alias("k"), F.col("id").alias("a")).where("k < 2 OR a < 10")
+    right = spark.range(60).select(F.when(F.col("id") < 50, 0).otherwise(F.col("id") % 4).alias("k"), F.col("id").alias("b"))
+    for one, other in ((left, right), (right, left)):
+        joined = join_by_output(one, other, "k", pairs_per_block=1000)
+        found = sorted(map(tuple, joined.select("k", "a", "b").collect()))
+        assert found == sorted(map(tuple, one.join(other, "k").select("k", "a", "b").collect()))
+        sizes = {r.block: r["count"] for r in joined.where("k = 0").groupBy("block").count().collect()}
+        assert len(sizes) > 5 and max(sizes.values()) < 3000
+
+
+def test_like_sessions_shuffle_the_likes_once(spark):
+    df = jobs.like_sessions(spark, os.path.join(data_root(), "sf0.001"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final

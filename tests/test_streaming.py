@@ -9,6 +9,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from snapmetrics import jobs
 from snapmetrics.operators import graph as G
 from snapmetrics.streaming import engagement as SE
 from snapmetrics.streaming import likes as SL
@@ -137,3 +138,33 @@ def test_like_sessions_from_a_stream_in_any_order(spark, scratch):
     from snapmetrics.operators.likes import LIKE_SESSIONS_SQL
     expected = duck(os.path.join(data_root(), "odd")).execute(LIKE_SESSIONS_SQL).df()
     assert_same_rows(SL.read_like_sessions(spark, out), expected)
+
+
+RESUMED = {
+    "like_ingest_dedup": SL.LIKE_INGEST_DEDUP_SQL,
+    "stream_photo_like_counts": SL.STREAM_PHOTO_LIKE_COUNTS_SQL,
+    "stream_hourly_like_windows": SL.STREAM_HOURLY_LIKE_WINDOWS_SQL,
+    "stream_creator_engagement": SE.STREAM_CREATOR_ENGAGEMENT_SQL,
+    "stream_follow_backs": G.FOLLOW_BACKS_SQL,
+    "stream_interaction_dedup": SE.STREAM_INTERACTION_DEDUP_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESUMED))
+def test_job_resumes_in_its_state_folder(spark, scratch, name):
+    """A second run reads only what arrived since the first, and ends with the counts of all rows."""
+    location, source = os.path.join(data_root(), "odd"), os.path.join(scratch, "source")
+    late = {}
+    for table in ("users", "photos", "likes", "comments", "follows", "user_interactions"):
+        rows = pq.read_table(os.path.join(location, f"{table}.parquet"))
+        folder = os.path.join(source, f"{table}.parquet")
+        os.makedirs(folder)
+        half = rows.num_rows if table in ("users", "photos") else rows.num_rows // 2
+        pq.write_table(rows.slice(0, half), os.path.join(folder, "part-0.parquet"))
+        if half < rows.num_rows:
+            late[os.path.join(folder, "part-1.parquet")] = rows.slice(half)
+    job, state = getattr(jobs, name), os.path.join(scratch, "state")
+    job(spark, source, state).count()
+    for path, rows in late.items():
+        pq.write_table(rows, path)
+    assert_same_rows(job(spark, source, state), duck(location).execute(RESUMED[name]).df())
