@@ -131,31 +131,50 @@ def bag_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def candidate_pairs(nodes: DataFrame, pivots: int) -> DataFrame:
-    """Distinct (a, b), a < b, of texts with an equal band: each text with the band's pivots.
+    """Distinct (a, b, lowest), a < b, of texts with an equal band: each text with the band's pivots.
 
-    A pivot is the text with the lowest hash in its band under one seed. Every
-    band draws its own, so a text meets many members of a large group.
+    One pivot is the text with the lowest digest, flagged ``lowest``: bands that
+    hold the same group mostly agree on it. The others have the lowest hash in
+    their band under one seed. Every band draws its own, so a text meets many
+    members of a large group.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
     draws = [F.min(F.struct(F.xxhash64("node", "band", F.lit(seed)).alias("draw"), "node")).alias(f"p{seed}")
              for seed in range(pivots)]
     shared = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), *draws)
               .where("low < high")
-              .select("band", F.explode(F.array_distinct(F.array(
-                  *(F.col(f"p{seed}.node") for seed in range(pivots))))).alias("pivot")))
+              .select("band", "low", F.explode(F.array_distinct(F.array(
+                  "low", *(F.col(f"p{seed}.node") for seed in range(pivots))))).alias("pivot")))
     return (members.join(shared, "band").where("node != pivot")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+            .groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            .agg(F.max(F.col("pivot") == F.col("low")).alias("lowest")))
 
 
-def similar_pairs(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame:
-    """Candidate pairs whose bags overlap by at least ``threshold``."""
+def similar_groups(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame:
+    """(node, component): candidates joined wherever their bags overlap by at least ``threshold``.
+
+    Pairs with the lowest text of a band are verified first. They join most of
+    every group, and of the other pairs only those between texts that are still
+    apart can add anything, so a large group costs few comparisons a text.
+    """
     pairs = reliable_checkpoint(candidate_pairs(nodes, pivots))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bags = reliable_checkpoint(nodes.select("node", "elements").join(small_side(ends), "node", "left_semi")
                                .dropDuplicates(["node"]))
-    first, second = (bags.select(F.col("node").alias(end), F.col("elements").alias(f"bag_{end}")) for end in "ab")
-    return (pairs.join(first, "a").join(second, "b")
-            .where(bag_similarity("bag_a", "bag_b") >= threshold).select("a", "b"))
+    groups = bags.select("node", F.col("node").alias("component"))
+    for lowest in (True, False):
+        asked = pairs.where(F.col("lowest") == lowest)
+        for end in "ab":
+            asked = asked.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end)
+        asked = asked.where("in_a != in_b")
+        for end in "ab":
+            asked = asked.join(bags.select(F.col("node").alias(end), F.col("elements").alias(f"bag_{end}")), end)
+        links = (asked.where(bag_similarity("bag_a", "bag_b") >= threshold)
+                 .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
+        merged = connected_components(links).select(F.col("id").alias("component"), "component_id")
+        groups = reliable_checkpoint(groups.join(merged, "component", "left").select(
+            "node", F.coalesce("component_id", "component").alias("component")))
+    return groups
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -171,10 +190,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          "node binary, elements binary, bands array<bigint>")
     signed = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"), sign(F.col(text_col)).alias("s"))
     nodes = write_parquet(signed.select(id_col, "text_hash", "s.*"), fresh_location(docs.sparkSession, "signatures"))
-    links = similar_pairs(nodes, threshold, pivots).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    groups = connected_components(links).select(F.col("id").alias("node"), "component_id")
+    groups = similar_groups(nodes, threshold, pivots)
     placed = nodes.select(id_col, "text_hash", "node").join(groups, "node", "left").select(
-        id_col, "text_hash", F.coalesce("component_id", "node").alias("component"))
+        id_col, "text_hash", F.coalesce("component", "node").alias("component"))
     kept = placed.groupBy("component").agg(F.min(F.struct(F.col(id_col).alias("id"), "text_hash")).alias("kept"))
     return placed.join(kept, "component").select(id_col, "text_hash", "kept")
 
