@@ -169,8 +169,9 @@ def similar_groups(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame
         asked = asked.where("in_a != in_b")
         for end in "ab":
             asked = asked.join(bags.select(F.col("node").alias(end), F.col("elements").alias(f"bag_{end}")), end)
-        links = (asked.where(bag_similarity("bag_a", "bag_b") >= threshold)
-                 .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
+        # Written once, as the components read their links twice.
+        links = reliable_checkpoint(asked.where(bag_similarity("bag_a", "bag_b") >= threshold)
+                                    .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
         merged = connected_components(links).select(F.col("id").alias("component"), "component_id")
         groups = reliable_checkpoint(groups.join(merged, "component", "left").select(
             "node", F.coalesce("component_id", "component").alias("component")))
