@@ -161,21 +161,20 @@ def similar_groups(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bags = reliable_checkpoint(nodes.select("node", "elements").join(small_side(ends), "node", "left_semi")
                                .dropDuplicates(["node"]))
-    groups = bags.select("node", F.col("node").alias("component"))
+    texts = bags.withColumn("component", F.col("node"))
     for lowest in (True, False):
         asked = pairs.where(F.col("lowest") == lowest)
         for end in "ab":
-            asked = asked.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end)
-        asked = asked.where("in_a != in_b")
-        for end in "ab":
-            asked = asked.join(bags.select(F.col("node").alias(end), F.col("elements").alias(f"bag_{end}")), end)
+            asked = asked.join(texts.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}"),
+                                            F.col("elements").alias(f"bag_{end}")), end)
         # Written once, as the components read their links twice.
-        links = reliable_checkpoint(asked.where(bag_similarity("bag_a", "bag_b") >= threshold)
-                                    .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
+        links = reliable_checkpoint(
+            asked.where((F.col("in_a") != F.col("in_b")) & (bag_similarity("bag_a", "bag_b") >= threshold))
+            .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
         merged = connected_components(links).select(F.col("id").alias("component"), "component_id")
-        groups = reliable_checkpoint(groups.join(merged, "component", "left").select(
-            "node", F.coalesce("component_id", "component").alias("component")))
-    return groups
+        texts = texts.join(merged, "component", "left").select(
+            "node", "elements", F.coalesce("component_id", "component").alias("component"))
+    return texts.select("node", "component")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
