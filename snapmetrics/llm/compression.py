@@ -3,8 +3,8 @@
 Ordinary prose compresses to a narrow band of ratios that depends on how much
 of it there is. Text far below the band repeats itself; text far above it is
 noise such as encoded data. The whole document is judged by the band for its
-length. Fixed chunks are judged too, so that a long bad stretch cannot hide in
-a good document.
+length. Chunks are judged too, each by a narrower band for its own length, so
+that a long bad stretch cannot hide in a good document.
 """
 
 from __future__ import annotations
@@ -27,13 +27,20 @@ SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 
 @dataclass(frozen=True)
 class Bands:
-    """Allowed compressed/plain ratios: (texts shorter than so many bytes, least, most)."""
+    """Allowed compressed/plain ratios: (texts shorter than so many bytes, least, most).
+
+    From 200 bytes on, the most for a chunk lies between clean prose (0.48 at
+    4096 bytes) and base64 (0.76). Hexadecimal digits (0.52) are too close to
+    prose to be told apart by their ratio.
+    """
 
     whole: tuple[tuple[float, float, float], ...] = (
         (100, 0.45, 2.0), (200, 0.35, 1.2), (400, 0.33, 1.0), (800, 0.32, 0.9),
         (1600, 0.30, 0.85), (4000, 0.28, 0.8), (16000, 0.26, 0.75), (float("inf"), 0.22, 0.75))
     chunk_bytes: int = 4096
-    chunk: tuple[float, float] = (0.25, 0.85)
+    chunk: tuple[tuple[float, float, float], ...] = (
+        (100, 0.45, 2.0), (200, 0.35, 1.2), (400, 0.33, 0.87), (800, 0.32, 0.8),
+        (1600, 0.30, 0.75), (4096, 0.28, 0.72), (float("inf"), 0.25, 0.70))
     bad_chunk_share: float = 0.34
     level: int = 3
 
@@ -67,6 +74,11 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def in_band(ratio: float, size: int, bands: tuple[tuple[float, float, float], ...]) -> bool:
+    least, most = next((low, high) for below, low, high in bands if size < below)
+    return least <= ratio <= most
+
+
 def judge(texts: list[str], bands: Bands) -> dict[str, list]:
     packer = zstandard.ZstdCompressor(level=bands.level)
     rows = []
@@ -76,15 +88,12 @@ def judge(texts: list[str], bands: Bands) -> dict[str, list]:
         n_repeat = repeated_words(words)
         failed = len(words) < 20 or 100 * n_repeat > 30 * len(words)
         ratio = len(packer.compress(data)) / max(1, len(data))
-        least, most = next((low, high) for size, low, high in bands.whole if len(data) < size)
         chunks = [data[i:i + bands.chunk_bytes] for i in range(0, len(data), bands.chunk_bytes)]
-        whole_chunks = [c for c in chunks if len(c) == bands.chunk_bytes]
-        low, high = bands.chunk
-        bad = sum(not low <= len(packer.compress(c)) / len(c) <= high for c in whole_chunks)
-        bad_share = bad / max(1, len(whole_chunks))
+        bad = sum(len(c) for c in chunks if not in_band(len(packer.compress(c)) / len(c), len(c), bands.chunk))
+        bad_share = bad / max(1, len(data))
         rows.append((len(words), len(text) - sum(map(text.count, WHITE_SPACE)),
                      sum(map(text.count, SYMBOLS)), repeated_lines(text), n_repeat, failed, ratio,
-                     bad_share, not failed and least <= ratio <= most
+                     bad_share, not failed and in_band(ratio, len(data), bands.whole)
                      and bad_share < bands.bad_chunk_share))
     names = re.findall(r"(\w+) \w+(?:,|$)", SCHEMA)
     return dict(zip(names, map(list, zip(*rows)) if rows else [[] for _ in names]))

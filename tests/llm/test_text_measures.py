@@ -64,6 +64,16 @@ def test_compression_rejects_noise_and_repetition(spark):
     assert [got[i].kept for i in range(3)] == [True, False, False]
 
 
+def test_encoded_data_is_rejected_in_long_texts_and_in_the_last_chunk(spark):
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choice("etaoinshrdlu") for _ in range(draw.randrange(2, 9))) for _ in range(800)]
+    prose = lambda words: " ".join(draw.choice(vocabulary) for _ in range(words))
+    encoded = lambda size: base64.b64encode(draw.randbytes(size * 3 // 4)).decode()
+    texts = [f"{prose(1700)} {encoded(90_000)}", f"{prose(25)} {encoded(3000)}", f"{prose(700)} {encoded(3900)}", prose(1700)]
+    got = by_id(measure_texts(frame(spark, texts), compression.compression_verdict()))
+    assert [(got[i].base_failed, got[i].kept) for i in range(4)] == [(False, False)] * 3 + [(False, True)]
+
+
 def tokenizer_definition():
     """A small byte-level tokenizer whose merges overlap and compete."""
     names = {b: c for c, b in bpe.byte_names().items()}
