@@ -57,8 +57,9 @@ def linked_parts(weak: DataFrame, every: DataFrame, scope: int) -> DataFrame:
     """Rows (row, part) of ``weak`` with all parts they need at most ``scope`` characters away.
 
     An interval join: each part is copied to every stretch of text that its
-    surroundings touch, so parts meet by equal stretch and only those few
-    within one are compared. A long text spreads over many keys.
+    surroundings touch, and each weak part is looked up in every stretch from
+    its start to its end, so parts meet wherever they stand and only those few
+    within one stretch are compared. A long text spreads over many keys.
     """
     reach = every.select(
         "row", case_of(F.col("part.kind"), ROLES).alias("role"), F.col("part.start").alias("from"),
@@ -68,12 +69,13 @@ def linked_parts(weak: DataFrame, every: DataFrame, scope: int) -> DataFrame:
     needs = F.element_at(F.create_map(*[x for kind, roles in NEEDS.items() for x in (
         F.lit(KINDS.index(kind)), F.array(*map(F.lit, roles)))]), F.col("part.kind"))
     asked = (weak.withColumn("needs", needs).withColumn("role", F.explode("needs"))
-             .withColumn("stretch", F.floor(F.col("part.start") / scope)))
+             .withColumn("stretch", F.explode(F.sequence(F.floor(F.col("part.start") / scope),
+                                                         F.floor(F.col("part.end") / scope)))))
     near = ((reach["from"] <= asked["part.end"] + scope) & (reach["to"] >= asked["part.start"] - scope)
             & ((reach["from"] >= asked["part.end"]) | (reach["to"] <= asked["part.start"])))
     met = asked.join(reach, (asked["row"] == reach["row"]) & (asked["role"] == reach["role"])
                      & (asked["stretch"] == reach["stretch"]) & near, "left_semi")
-    return (met.groupBy("row", "part").agg(F.count("*").alias("met"), F.first(F.size("needs")).alias("needed"))
+    return (met.groupBy("row", "part").agg(F.count_distinct("role").alias("met"), F.first(F.size("needs")).alias("needed"))
             .where("met = needed").select("row", "part"))
 
 

@@ -154,6 +154,15 @@ def test_weak_parts_are_reported_together_only(spark):
     assert kinds == [{"identifier", "value"}, set(), set(), set(), {"endpoint", "identifier", "value"}, set()]
 
 
+@pytest.mark.parametrize("length, gap", [(64, 150), (344, 20), (450, 190)])
+def test_long_value_meets_a_later_identifier_at_any_offset(spark, length, gap):
+    # The value and the account name are made up for this test.
+    value = ("Zx81kQ07mPq2Lr93" * 30)[:length]
+    texts = [" " * offset + value + " " * gap + "account_id: jsmith" for offset in range(0, 200, 3)]
+    got = by_id(secrets.find_secrets(frame(spark, texts)))
+    assert all([s.kind for s in got[i].spans] == ["value", "identifier"] for i in range(len(texts)))
+
+
 def test_repeated_and_null_ids_keep_their_own_secrets(spark):
     rows = [(1, "secret=abcdef1"), (1, "none"), (None, "secret=abcdef1"), (None, None)]
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
