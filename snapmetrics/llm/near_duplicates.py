@@ -5,8 +5,9 @@ A text is a bag of runs of five words. Signatures (Ertl, "BagMinHash", KDD
 ten times counts ten times. Texts that agree in a whole band of their
 signatures become candidates, candidates are verified on their exact bags, and
 verified links are closed to groups. Equal texts are one node from the start,
-and within a band texts are compared with a few pivots only, so a large group
-costs work in proportion to its size.
+and within a band texts are first compared with a few pivots only, which joins
+most of a large group at a cost in proportion to its size. Similar texts of a
+band that are still apart are then found by an exact prefix-filtered join.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from snapmetrics.llm.texts import row_key, small_side, text_function
 from snapmetrics.operators.graph_algorithms import connected_components
+from snapmetrics.plans.skew import join_by_output
 from snapmetrics.plans.storage import fresh_location, reliable_checkpoint, write_parquet
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -130,24 +132,98 @@ def bag_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(read(x), read(y)) for x, y in zip(a, b)], dtype=float)
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def unpacked(elements: pd.Series) -> pd.Series:
+    return elements.map(lambda packed: np.frombuffer(packed, np.int32))
+
+
 def candidate_pairs(nodes: DataFrame, pivots: int) -> DataFrame:
-    """Distinct (a, b, lowest), a < b, of texts with an equal band: each text with the band's pivots.
+    """Distinct (a, b, lowest, crowded), a < b, of texts with an equal band: each text with the band's pivots.
 
     One pivot is the text with the lowest digest, flagged ``lowest``: bands that
     hold the same group mostly agree on it. The others have the lowest hash in
     their band under one seed. Every band draws its own, so a text meets many
-    members of a large group.
+    members of a large group. Pairs of a band that may hold two texts besides its
+    pivots are flagged ``crowded``.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
     draws = [F.min(F.struct(F.xxhash64("node", "band", F.lit(seed)).alias("draw"), "node")).alias(f"p{seed}")
              for seed in range(pivots)]
-    shared = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), *draws)
+    shared = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                          F.count("*").alias("size"), *draws)
               .where("low < high")
-              .select("band", "low", F.explode(F.array_distinct(F.array(
-                  "low", *(F.col(f"p{seed}.node") for seed in range(pivots))))).alias("pivot")))
+              .withColumn("pivots", F.array_distinct(F.array("low", *(F.col(f"p{seed}.node") for seed in range(pivots)))))
+              .select("band", "low", (F.col("size") > F.size("pivots") + 1).alias("crowded"),
+                      F.explode("pivots").alias("pivot")))
     return (members.join(shared, "band").where("node != pivot")
             .groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-            .agg(F.max(F.col("pivot") == F.col("low")).alias("lowest")))
+            .agg(F.max(F.col("pivot") == F.col("low")).alias("lowest"), F.max("crowded").alias("crowded")))
+
+
+def texts_apart(nodes: DataFrame, pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Rows (node, component) of ``placed`` that share a crowded band with a text of another component."""
+    crowded = pairs.where("crowded").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = reliable_checkpoint(
+        placed.join(crowded, "node", "left_semi").select("node", F.xxhash64("component").alias("team"))
+        .join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
+        .select("node", "team", F.explode("bands").alias("band")))
+    mixed_bands = (members.groupBy("band").agg(F.min("team").alias("low"), F.max("team").alias("high"))
+                   .where("low != high").select("band"))
+    found = members.join(small_side(mixed_bands), "band", "left_semi").select("node").distinct()
+    return placed.join(small_side(found), "node", "left_semi")
+
+
+def pairs_apart(texts: DataFrame, threshold: float) -> DataFrame:
+    """Distinct (a, b) of texts in different components, with every pair as similar as ``threshold`` among them.
+
+    Prefix filtering with positional pruning. Elements are ordered rarest first,
+    those of a single component before all others. From the first element that
+    two similar texts share, both must have enough elements left to reach the
+    overlap they need. Elements of a single component cannot be shared, so only
+    the others are kept. Pruning works on classes of (element, size, elements
+    left), before any texts are paired.
+    """
+    held = texts.select("node", F.xxhash64("component").alias("team"),
+                        (F.length("elements") / 4).cast("int").alias("size"),
+                        F.explode(unpacked("elements")).alias("element"))
+    common = (held.groupBy("element").agg(F.count("*").alias("n"), F.min("team").alias("low"), F.max("team").alias("high"))
+              .where("low != high").select("element", "n"))
+    ordered = (held.join(common, "element").groupBy("node", "team", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("shared")))
+    # A millionth less than needed, so that rounding never drops a pair.
+    prefix = reliable_checkpoint(
+        ordered.select("node", "team", "size", F.size("shared").alias("k"), F.posexplode("shared").alias("at", "e"))
+        .withColumn("left", F.col("k") - F.col("at")).where(F.col("left") >= threshold * F.col("size") - 1e-6)
+        .select("node", "team", F.struct("e.element", "size", "left").alias("place")))
+    classes = prefix.groupBy("place").agg(F.min("team").alias("low"), F.max("team").alias("high"))
+    x, y = (classes.select(F.col("place.element").alias("element"), F.col("place").alias(f"place_{end}"),
+                           F.col("low").alias(f"low_{end}"), F.col("high").alias(f"high_{end}")) for end in "ab")
+    needed = (F.col("place_a.size") + F.col("place_b.size")) * (threshold / (1 + threshold)) - 1e-6
+    fitting = reliable_checkpoint(x.join(y, "element").where(
+        (F.least("place_a.left", "place_b.left") >= needed)
+        & (F.least("low_a", "low_b") != F.greatest("high_a", "high_b"))).select("place_a", "place_b"))
+    ends = prefix.select(F.col("node").alias("a"), F.col("team").alias("team_a"), F.col("place").alias("place_a"))
+    first = reliable_checkpoint(join_by_output(ends, fitting, "place_a")
+                                .select("a", "team_a", F.col("place_b").alias("place")))
+    return (join_by_output(first, prefix.select(F.col("node").alias("b"), F.col("team").alias("team_b"), "place"), "place")
+            .where((F.col("a") < F.col("b")) & (F.col("team_a") != F.col("team_b"))).select("a", "b").distinct())
+
+
+def joined_where_similar(placed: DataFrame, bags: DataFrame, asked: DataFrame, threshold: float) -> DataFrame:
+    """``placed``, (node, component), with the components merged that a similar pair (a, b) of ``asked`` connects."""
+    for end in "ab":
+        asked = asked.join(placed.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}")), end)
+    asked = asked.where(F.col("in_a") != F.col("in_b"))
+    for end in "ab":
+        asked = asked.join(bags.select(F.col("node").alias(end), F.col("elements").alias(f"bag_{end}")), end)
+    # Written once, as the components read their links twice.
+    links = reliable_checkpoint(asked.where(bag_similarity("bag_a", "bag_b") >= threshold)
+                                .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
+    if links.isEmpty():
+        return placed
+    merged = connected_components(links).select(F.col("id").alias("component"), "component_id")
+    return reliable_checkpoint(placed.join(merged, "component", "left").select(
+        "node", F.coalesce("component_id", "component").alias("component")))
 
 
 def similar_groups(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame:
@@ -155,26 +231,20 @@ def similar_groups(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame
 
     Pairs with the lowest text of a band are verified first. They join most of
     every group, and of the other pairs only those between texts that are still
-    apart can add anything, so a large group costs few comparisons a text.
+    apart can add anything, so a large group costs few comparisons a text. Texts
+    that were never compared, as neither is a pivot, come last.
     """
     pairs = reliable_checkpoint(candidate_pairs(nodes, pivots))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bags = reliable_checkpoint(nodes.select("node", "elements").join(small_side(ends), "node", "left_semi")
                                .dropDuplicates(["node"]))
-    texts = bags.withColumn("component", F.col("node"))
+    placed = bags.select("node", F.col("node").alias("component"))
     for lowest in (True, False):
-        asked = pairs.where(F.col("lowest") == lowest)
-        for end in "ab":
-            asked = asked.join(texts.select(F.col("node").alias(end), F.col("component").alias(f"in_{end}"),
-                                            F.col("elements").alias(f"bag_{end}")), end)
-        # Written once, as the components read their links twice.
-        links = reliable_checkpoint(
-            asked.where((F.col("in_a") != F.col("in_b")) & (bag_similarity("bag_a", "bag_b") >= threshold))
-            .select(F.col("in_a").alias("u"), F.col("in_b").alias("v")))
-        merged = connected_components(links).select(F.col("id").alias("component"), "component_id")
-        texts = texts.join(merged, "component", "left").select(
-            "node", "elements", F.coalesce("component_id", "component").alias("component"))
-    return texts.select("node", "component")
+        placed = joined_where_similar(placed, bags, pairs.where(F.col("lowest") == lowest), threshold)
+    apart = reliable_checkpoint(texts_apart(nodes, pairs, placed))
+    if apart.isEmpty():
+        return placed
+    return joined_where_similar(placed, bags, pairs_apart(apart.join(bags, "node"), threshold), threshold)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

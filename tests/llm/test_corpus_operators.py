@@ -78,6 +78,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(first == min(members) for first, members in found.items())
 
 
+def test_similar_pairs_within_a_large_template_family_are_joined(spark):
+    # Any two texts share a template and are 0.78 similar; the two of a pair share 12 more words and are 0.82 similar.
+    template = [f"t{i}" for i in range(440)]
+    rows = [(i, " ".join(template + [f"p{i // 2}x{k}" for k in range(12)] + [f"o{i}x{k}" for k in range(48)]))
+            for i in range(160)]
+    groups = near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()
+    assert brute_groups(rows) == [[i, i + 1] for i in range(0, 160, 2)]
+    assert {r.doc_id: r.kept.id for r in groups} == {i: i - i % 2 for i in range(160)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = frame(spark, [(None, text), (3, text), (3, text), (4, text + " more"), (5, "alone here"), (5, "alone here")])
