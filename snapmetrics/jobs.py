@@ -16,14 +16,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 from snapmetrics.operators import activity as A
+from snapmetrics.operators import attribution as AT
 from snapmetrics.operators import campaigns as C
 from snapmetrics.operators import canonical as K
+from snapmetrics.operators import cleaning as CL
+from snapmetrics.operators import collaborations as CO
 from snapmetrics.operators import content as T
 from snapmetrics.operators import creators as CR
 from snapmetrics.operators import engagement as E
 from snapmetrics.operators import estimates as X
 from snapmetrics.operators import graph as G
 from snapmetrics.operators import graph_algorithms as GA
+from snapmetrics.operators import hashtag_pairs as H
 from snapmetrics.operators import interactions as I
 from snapmetrics.operators import likes as L
 from snapmetrics.operators import models as ML
@@ -31,6 +35,7 @@ from snapmetrics.operators import moderation as MO
 from snapmetrics.operators import quality as Q
 from snapmetrics.operators import recommend as R
 from snapmetrics.operators import updates as U
+from snapmetrics.operators import winback as W
 from snapmetrics.plans.storage import fresh_location, write_parquet
 from snapmetrics.schemas import KEYS, TABLE_NAMES, VARCHAR_LIMITS
 from snapmetrics.sources.tables import load_dataset
@@ -502,3 +507,40 @@ def creator_engagement_with_shares(spark, location):
 def content_type_activity_correlation(spark, location):
     t = _t(spark, location)
     return CR.content_type_activity_correlation(t.users, t.photos, t.likes, t.comments)
+
+
+# Winning and keeping an audience ------------------------------------------------
+
+def clean_social_tables(spark, location):
+    """Write clean copies of the seven social tables and the rejected rows; one summary row per table."""
+    return CL.clean_social_tables(spark, _t(spark, location), fresh_location(spark, "clean_social_tables"))
+
+
+def follow_attribution(spark, location):
+    t = _t(spark, location)
+    return AT.follow_attribution(t.users, t.photos, t.likes, t.follows)
+
+
+def reengagement_audience(spark, location):
+    t = _t(spark, location)
+    return W.reengagement_audience(t.users, t.photos, t.likes, t.comments, t.tags, t.photo_tags)
+
+
+def churn_risk_scores(spark, location):
+    t = _t(spark, location)
+    return W.churn_risk_scores(t.users, t.photos, t.likes, t.comments)
+
+
+def tag_cooccurrence_lift(spark, location):
+    t = _t(spark, location)
+    return H.tag_cooccurrence_lift(t.photos, t.tags, t.photo_tags)
+
+
+def campaign_creator_selection(spark, location):
+    t = _t(spark, location)
+    return CO.campaign_creator_selection(t.users, t.photos, t.follows)
+
+
+def campaign_audience_pagerank(spark, location):
+    t = _t(spark, location)
+    return CO.campaign_audience_pagerank(t.campaign_accounts, t.users, t.photos, t.follows)

@@ -1,4 +1,4 @@
-"""Declared schemas and keys of the nine social tables.
+"""Declared schemas and keys of the nine social tables, and of the optional list of campaign accounts.
 
 Ids and counters are 64-bit integers, times are timestamps without a zone
 (read as wall-clock time, so ``hour`` and ``trunc`` never shift with the
@@ -33,6 +33,7 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("impressions", _LONG), ("clicks", _LONG), ("conversions", _LONG)),
     "user_interactions": _struct(("interaction_id", _LONG), ("user_id", _LONG),
                                  ("photo_id", _LONG), ("engagement_type", _TEXT)),
+    "campaign_accounts": _struct(("campaign_id", _LONG), ("user_id", _LONG)),
 }
 
 # Key columns of each table: the entity id, or the id pair of an edge table.
@@ -57,4 +58,5 @@ VARCHAR_LIMITS: dict[str, dict[str, int]] = {
     "user_interactions": {"engagement_type": 20},
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+# Tables every network has; campaign_accounts exists only where campaigns are run with accounts.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "campaign_accounts")

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from snapmetrics.schemas import TABLE_NAMES
+from snapmetrics.schemas import SCHEMAS
 from snapmetrics.session import build_session
 
 
@@ -31,7 +31,7 @@ def spark():
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per social table stored under ``location``."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con
 
