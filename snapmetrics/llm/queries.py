@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmetrics.llm import (bpe, compression, decontamination, html_text, near_duplicates, personal_data,
-                             quality, recurrent_lm, secrets, toxicity)
+from snapmetrics.llm import (bpe, collocations, compression, decontamination, html_text, near_duplicates,
+                             personal_data, quality, recurrent_lm, repeated_passages, secrets, spelling_variants, toxicity)
 from snapmetrics.llm.texts import agreed_labels, bounded_sample, id_share, measure_texts, read_table
 from snapmetrics.plans.storage import reliable_checkpoint
 
@@ -125,3 +125,22 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
     return measure_texts(docs, score).select(
         "doc_id", (id_share(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def word_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
+    """The words of the documents, each with the more frequent spelling that it is a variant of."""
+    words = spelling_variants.corpus_words(read_table(spark, location, "documents"))
+    return spelling_variants.spelling_variants(reliable_checkpoint(words))
+
+
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document repeats other text, and a digest of what is left of it."""
+    cut = repeated_passages.without_repeated_passages(read_table(spark, location, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words most prefer each other's company."""
+    return collocations.collocations(read_table(spark, location, "documents"))

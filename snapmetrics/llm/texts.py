@@ -19,17 +19,21 @@ BATCH_ROWS, BATCH_BYTES = 2000, 2 << 20
 Measure = Callable[[list[str]], dict[str, Sequence]]
 
 
-def text_function(measure: Measure, schema: str) -> Callable[[Column], Column]:
-    """A function of a string column that returns a struct column with ``schema``.
+def bound_batches() -> None:
+    """Set the session's Arrow batches to at most ``BATCH_ROWS`` rows and about ``BATCH_BYTES`` bytes.
 
-    Sets the session's Arrow batches to at most ``BATCH_ROWS`` rows and about
-    ``BATCH_BYTES`` bytes; a longer text is never cut.
+    A longer text is never cut.
     """
     conf, prefix = SparkSession.active().conf, "spark.sql.execution.arrow."
     if not 0 < int(conf.get(prefix + "maxRecordsPerBatch")) <= BATCH_ROWS:
         conf.set(prefix + "maxRecordsPerBatch", str(BATCH_ROWS))
     conf.set(prefix + "maxBytesPerBatch", f"{BATCH_BYTES}b")
 
+
+def text_function(measure: Measure, schema: str) -> Callable[[Column], Column]:
+    """A function of a string column that returns a struct column with ``schema``, in bounded batches."""
+    bound_batches()
+
     @F.pandas_udf(schema)
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
