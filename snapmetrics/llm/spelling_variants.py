@@ -62,7 +62,8 @@ def corpus_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             if len(found) > WORDS_AT_ONCE:
                 yield pd.DataFrame({"word": list(found), "n": list(found.values())})
                 found.clear()
-        yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+        if found:
+            yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     texts = docs.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("doc"), F.col(text_col).alias("text"))
     return (texts.where("text IS NOT NULL").mapInPandas(count, "word string, n long")
