@@ -6,22 +6,24 @@ passes, most significant digit first, and after each pass only groups of two or
 more go on. The order of groups does not matter, so a digit is a hash of bytes.
 
 One row for each suffix would be many times the corpus. Neighbouring suffixes
-therefore go through the first two passes as one row, a family:
-
-1. Every window has an anchor, its run of ``ANCHOR`` bytes with the lowest hash.
-   Equal windows have equal anchors at the same place. All starts that share an
-   anchor are a family, and families whose anchor occurs once are done.
-2. Families that agree in all bytes of all their windows are repeated as a whole,
-   and one of them stands for all from here on.
-3. Only where an anchor has different surroundings are single windows compared.
-
-A row thus stands for some 70 bytes at first, copies of whole texts never reach
-the last pass, and no pass gathers a group in one task.
+therefore share a row, a family, as long as one digit tells enough:
+
+- Every window has an anchor, its run of ``DIGITS[0]`` bytes with the lowest hash.
+  Equal windows have equal anchors at the same place. All starts that share an
+  anchor are a family, and families whose anchor occurs once are done.
+- Families that agree in all bytes of all their windows are repeated as a whole,
+  and one of them stands for all from here on.
+- Where an anchor has different surroundings, the next pass forms smaller families
+  with a longer anchor. In the last pass the anchor is the window itself.
+
+At first a row thus stands for some 70 bytes, copies of whole texts never reach
+the second pass, and no pass gathers a group in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,11 @@ from pyspark.sql import functions as F
 
 from snapmetrics.llm.near_duplicates import GOLDEN, mixed
 from snapmetrics.llm.texts import bound_batches
-from snapmetrics.plans.storage import fresh_location, reliable_checkpoint, write_parquet
+from snapmetrics.plans.storage import fresh_location, write_parquet
 
-WINDOW, ANCHOR = 400, 256
+WINDOW = 400
+#: Bytes that each pass compares first; at least half a window, and the whole of it in the last pass.
+DIGITS = (256, 376, WINDOW)
 #: Window starts handled at once, so that memory stays bounded in a text of any length.
 STARTS_AT_ONCE = 1 << 20
 PLACE = np.uint64((1 << 22) - 1)
@@ -45,13 +49,14 @@ def combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (both ^ (both >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def run_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ``ANCHOR`` bytes and of the ``WINDOW`` bytes that start at each place."""
+def run_hashes(data: np.ndarray, digit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``digit`` bytes and of the ``WINDOW`` bytes that start at each place."""
     hashes, size = BYTE_VALUES[data], 1
-    while size < ANCHOR:
+    while size < DIGITS[0]:
         hashes = combined(hashes[:-size], hashes[size:])
         size *= 2
-    return hashes, combined(hashes[:len(hashes) - (WINDOW - ANCHOR)], hashes[WINDOW - ANCHOR:])
+    longer = lambda length: combined(hashes[:len(hashes) - (length - size)], hashes[length - size:])
+    return longer(digit), longer(WINDOW)
 
 
 def lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -65,40 +70,42 @@ def lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[reach - 1:reach - 1 + n])
 
 
-def joined_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text starts; null texts are empty."""
-    pieces = [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
-    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
-
+def joined_texts(texts: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, where each text starts, and the number of the text of each window to compare.
 
-def window_starts(first: int, last: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places from ``first`` to ``last`` where a window fits into its text, and the number of that text."""
-    places = np.arange(first, last)
-    text = np.searchsorted(starts, places, "right") - 1
-    fits = places + WINDOW <= starts[text + 1]
-    return places[fits], text[fits]
+    That number is -1 where a window would not fit into its text or starts outside
+    of the ranges asked for; null ranges ask for the whole text.
+    """
+    pieces = texts.cast(pa.binary()).to_pylist()
+    starts = np.cumsum([0, *map(len, pieces)])
+    text = np.full(starts[-1], -1, np.int32)
+    for number, (start, end, asked) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), ranges.to_pylist())):
+        for one in [{"low": 0, "high": end - start - WINDOW}] if asked is None else asked:
+            text[start + one["low"]:max(start, start + one["high"] + 1)] = number
+    return np.frombuffer(b"".join(pieces), np.uint8), starts, text
 
 
-def families(data: np.ndarray, starts: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+def families(data: np.ndarray, starts: np.ndarray, text: np.ndarray, digit: int) -> Iterator[dict[str, np.ndarray]]:
     """Families of windows: text, first and last start in it, hash of the anchor, and hash of all their bytes.
 
-    Where several families of a batch agree in all bytes, one goes on and ``known``
-    is set for the others and itself. That keeps text with a very short period small.
+    Where several families at once agree in all bytes, only the first ``goes_on``
+    and all are ``known`` to be repeated. That keeps text with a short period small.
     """
     for begin in range(0, len(data) - WINDOW + 1, STARTS_AT_ONCE):
         end = min(begin + STARTS_AT_ONCE, len(data) - WINDOW + 1)
-        places, text = window_starts(begin, end, starts)
+        places = np.flatnonzero(text[begin:end] >= 0)
         if not len(places):
             continue
-        anchors, windows = run_hashes(data[begin:end + WINDOW - 1])
+        anchors, windows = run_hashes(data[begin:end + WINDOW - 1], digit)
         ranked = (mixed(anchors) & ~PLACE) | np.arange(len(anchors), dtype=np.uint64)
-        anchor = (lowest_in_reach(ranked, WINDOW - ANCHOR + 1) & PLACE).astype(np.int64)[places - begin]
-        new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(text) != 0)])
-        low, high, anchor = places[new], places[np.r_[new[1:], len(places)] - 1], anchor[new]
-        shape = ((low - begin - anchor + WINDOW) * (2 * WINDOW) + high - low).astype(np.uint64)
-        whole = combined(combined(windows[low - begin], windows[high - begin]), shape)
+        anchor = (lowest_in_reach(ranked, WINDOW - digit + 1) & PLACE).astype(np.int64)[places]
+        own = text[begin:end][places]
+        new = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(own) != 0) | (np.diff(places) != 1)])
+        low, high, anchor, own = places[new], places[np.r_[new[1:], len(places)] - 1], anchor[new], own[new]
+        shape = ((low - anchor + WINDOW) * (2 * WINDOW) + high - low).astype(np.uint64)
+        whole = combined(combined(windows[low], windows[high]), shape)
         _, first, group, size = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-        yield {"text": text[new], "low": low - starts[text[new]], "high": high - starts[text[new]],
+        yield {"text": own, "low": low + begin - starts[own], "high": high + begin - starts[own],
                "anchor": anchors[anchor].view(np.int64), "whole": whole.view(np.int64),
                "known": size[group] > 1, "goes_on": first[group] == np.arange(len(new))}
 
@@ -111,12 +118,12 @@ def merged_ranges(text: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[
     return text[new], low[new], high[np.r_[new[1:], len(text)] - 1]
 
 
-def family_table(docs: DataFrame) -> DataFrame:
-    """Families of all texts, and, with a null anchor, ranges of starts that are known to be repeated."""
+def family_table(docs: DataFrame, digit: int) -> DataFrame:
+    """Families in the ranges asked for and, with a null anchor, ranges of starts that are known to be repeated."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = joined_texts(batch.column("text"))
-            for found in families(data, starts):
+            data, starts, numbers = joined_texts(batch.column("text"), batch.column("ranges"))
+            for found in families(data, starts, numbers, digit):
                 on, known = found["goes_on"], found["known"]
                 text, low, high = merged_ranges(*(found[c][known] for c in ("text", "low", "high")))
                 where = pa.array(np.r_[found["text"][on], text])
@@ -132,32 +139,6 @@ def family_table(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(rows, f"id {kind}, text_hash bigint, low int, high int, anchor bigint, whole bigint")
 
 
-def single_windows(docs: DataFrame) -> DataFrame:
-    """One row for each window start in the ranges (array of low, high) of ``docs``, with a hash of its bytes."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, starts = joined_texts(batch.column("text"))
-            asked = np.zeros(len(data) + 1, np.int32)
-            for start, ranges in zip(starts.tolist(), batch.column("ranges").to_pylist()):
-                for one in ranges:
-                    asked[start + one["low"]] += 1
-                    asked[start + one["high"] + 1] -= 1
-            asked = np.cumsum(asked) > 0
-            for begin in range(0, len(data) - WINDOW + 1, STARTS_AT_ONCE):
-                end = min(begin + STARTS_AT_ONCE, len(data) - WINDOW + 1)
-                places, text = window_starts(begin, end, starts)
-                places, text = places[asked[places]], text[asked[places]]
-                if len(places):
-                    _, windows = run_hashes(data[begin:end + WINDOW - 1])
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column("id").take(pa.array(text)), batch.column("text_hash").take(pa.array(text)),
-                        pa.array((places - starts[text]).astype(np.int32)), pa.array(windows[places - begin].view(np.int64))],
-                        ["id", "text_hash", "low", "bytes"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(rows, f"id {kind}, text_hash bigint, low int, bytes bigint")
-
-
 KEY = ["id", "text_hash"]
 
 
@@ -169,24 +150,28 @@ def joined_by_key(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
-    """(id, text_hash, ranges): where windows start that occur twice or more, as an array of (low, high)."""
-    table = write_parquet(family_table(docs), fresh_location(docs.sparkSession, "suffix-families"))
-    twice = (table.where("anchor IS NOT NULL").groupBy("anchor")
-             .agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-             .where("n > 1").select("anchor", "differ"))
-    left = reliable_checkpoint(table.join(twice, "anchor"))
-    groups = reliable_checkpoint(left.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.max("differ").alias("differ"), F.min(F.struct(*KEY, "low", "high")).alias("one")))
-    as_whole = left.join(groups.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
-    asked = (groups.where("differ").select("one.*").groupBy(*KEY)
-             .agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
-    windows = write_parquet(single_windows(joined_by_key(docs, asked, "inner")),
-                            fresh_location(docs.sparkSession, "suffix-windows"))
-    again = windows.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
-    ranges = (table.where("anchor IS NULL").select(*KEY, "low", "high")
-              .unionByName(as_whole.select(*KEY, "low", "high"))
-              .unionByName(windows.join(again, "bytes", "left_semi").select(*KEY, "low", F.col("low").alias("high"))))
-    return ranges.groupBy(*KEY).agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    """(id, text_hash, ranges): where windows start that occur twice or more, as an array of (low, high).
+
+    What each pass finds is written first, so Spark knows its size and only
+    shuffles the texts to it where it is too large to be broadcast.
+    """
+    write = lambda rows, name: write_parquet(rows, fresh_location(docs.sparkSession, f"suffixes-{name}"))
+    per_text = lambda rows: rows.groupBy(*KEY).agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    places, repeated = (*KEY, "low", "high"), []
+    asked = docs.withColumn("ranges", F.lit(None).cast("array<struct<low:int,high:int>>"))
+    for digit in DIGITS:
+        table = write(family_table(asked, digit), "families")
+        twice = write(table.where("anchor IS NOT NULL").groupBy("anchor")
+                      .agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+                      .where("n > 1").select("anchor", "differ"), "anchors")
+        left = write(table.join(twice, "anchor"), "left")
+        groups = write(left.groupBy("anchor", "whole").agg(
+            F.count("*").alias("n"), F.max("differ").alias("differ"), F.min(F.struct(*places)).alias("one")), "groups")
+        as_whole = left.join(groups.where("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
+        repeated += [table.where("anchor IS NULL").select(*places), as_whole.select(*places)]
+        if digit < WINDOW:
+            asked = joined_by_key(docs, write(per_text(groups.where("differ").select("one.*")), "asked"), "inner")
+    return write(per_text(reduce(DataFrame.unionByName, repeated)), "repeated")
 
 
 def covered_spans(ranges: list[dict] | None) -> list[tuple[int, int]]:
@@ -210,7 +195,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``docs`` are not read. Hashes of 64 bits stand for equal bytes.
     """
     bound_batches()
-    own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.xxhash64(text_col), F.lit(0)).alias("text_hash"),
+    own = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
 
