@@ -34,6 +34,7 @@ from snapmetrics.operators import models as ML
 from snapmetrics.operators import moderation as MO
 from snapmetrics.operators import quality as Q
 from snapmetrics.operators import recommend as R
+from snapmetrics.operators import trends as TR
 from snapmetrics.operators import updates as U
 from snapmetrics.operators import winback as W
 from snapmetrics.plans.storage import fresh_location, write_parquet
@@ -544,3 +545,20 @@ def campaign_creator_selection(spark, location):
 def campaign_audience_pagerank(spark, location):
     t = _t(spark, location)
     return CO.campaign_audience_pagerank(t.campaign_accounts, t.users, t.photos, t.follows)
+
+
+# Trends ------------------------------------------------------------------------
+
+def posting_hour_effect(spark, location):
+    t = _t(spark, location)
+    return TR.posting_hour_effect(t.users, t.photos, t.likes, t.comments)
+
+
+def tag_burst_periods(spark, location):
+    t = _t(spark, location)
+    return TR.tag_burst_periods(t.photos, t.likes, t.comments, t.tags, t.photo_tags)
+
+
+def engagement_concentration(spark, location):
+    t = _t(spark, location)
+    return TR.engagement_concentration(t.users, t.photos, t.likes, t.comments)
