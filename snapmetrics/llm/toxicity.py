@@ -146,21 +146,41 @@ def fit_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "t
     return calibrated(lexicon, labelled, fit_rows)
 
 
+def logistic_curve(x: np.ndarray, y: np.ndarray, start: tuple[float, float], prior: float = 0.1) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from ``x`` to the share of ones in ``y``, drawn lightly to ``start``.
+
+    Newton steps are halved until the fit improves; whole steps run away where
+    most rows lie on the flat parts of the curve.
+    """
+    points, start = np.column_stack([x, np.ones(len(x))]), np.array(start)
+
+    def loss(curve: np.ndarray) -> float:
+        bend = points @ curve
+        return np.logaddexp(0, bend).sum() - y @ bend + prior / 2 * ((curve - start) ** 2).sum()
+
+    curve = start
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(points @ curve, -500, 500)))
+        slope = points.T @ (p - y) + prior * (curve - start)
+        step = np.linalg.solve((points * (p * (1 - p))[:, None]).T @ points + prior * np.eye(2), slope)
+        while np.abs(step).max() > 1e-9 and not loss(curve - step) < loss(curve):
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        curve = curve - step
+    return float(curve[0]), float(curve[1])
+
+
 def calibrated(lexicon: Lexicon, labelled: DataFrame, fit_rows: int) -> Lexicon:
-    """Fit the two numbers of the logistic curve by Newton steps with a light prior."""
+    """The lexicon with the logistic curve that fits the labels."""
     measure = weight_function(labelled.sparkSession, lexicon)
     rows = (labelled.orderBy(F.xxhash64("text")).limit(fit_rows)
             .select("toxic", measure(F.col("text"))["weight"].alias("x")).collect())
-    x = np.array([[r.x, 1.0] for r in rows]).reshape(-1, 2)
     y = np.array([r.toxic for r in rows], float)
     if not 0 < y.sum() < len(y):
         return lexicon
-    prior = middle = np.array([lexicon.slope, lexicon.offset])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ middle, -30, 30)))
-        gradient = x.T @ (y - p) - 0.1 * (middle - prior)
-        middle = middle + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), gradient)
-    return Lexicon(lexicon.weights, float(middle[0]), float(middle[1]), lexicon.exceptions)
+    curve = logistic_curve(np.array([r.x for r in rows]), y, (lexicon.slope, lexicon.offset))
+    return Lexicon(lexicon.weights, *curve, lexicon.exceptions)
 
 
 def weight_function(spark: SparkSession, lexicon: Lexicon):

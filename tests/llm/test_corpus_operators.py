@@ -194,6 +194,17 @@ def test_toxicity_sees_through_disguise(spark):
     assert all(got[i] >= 0.7 for i in range(4)) and all(got[i] < 0.5 for i in range(4, 7))
 
 
+def test_toxicity_curve_fits_many_rows_on_its_flat_parts():
+    """Made-up weights of 13,000 clean and 1,400 toxic texts: whole Newton steps end with a score of 1 for all."""
+    draw = np.random.default_rng(4)
+    x = np.r_[np.where(draw.random(13_000) < 0.97, 0, draw.exponential(0.3, 13_000)), draw.normal(3, 0.8, 1_400)]
+    y = np.r_[np.zeros(13_000), np.ones(1_400)]
+    slope, offset = toxicity.logistic_curve(x, y, (4.0, -2.0))
+    score = 1 / (1 + np.exp(-(slope * x + offset)))
+    assert slope > 0 and score[:13_000].mean() < 0.01 and score[13_000:].mean() > 0.95
+    assert abs(score.sum() - y.sum()) < 1
+
+
 def test_quality_is_learned_without_bad_examples(spark):
     draw = random.Random(11)
     words = vocabulary(draw, 500)
