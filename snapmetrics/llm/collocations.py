@@ -17,7 +17,7 @@ occurrences are spread.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
 
@@ -122,18 +122,20 @@ def phrase_keys(head: pd.Series, rest: pd.Series) -> pd.Series:
     return pd.Series(phrase_key(head.to_numpy().view(np.uint64), rest.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def is_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Whether each key is in the sorted array ``known``."""
+def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted array ``known``, -1 if it is not there."""
     if not len(known):
-        return np.zeros(len(keys), bool)
-    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+        return np.full(len(keys), -1)
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[place] == keys, place, -1)
 
 
 def phrase_counts(transform: np.ndarray, word_keys: np.ndarray, size: int, begins: np.ndarray,
                   ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Phrases of ``size`` words in a shard, as (key of the first word, key of the rest, count).
+    """Phrases of ``size`` words in a shard with their counts.
 
-    Only those whose first ``size`` - 1 words are in ``begins`` and whose last are in ``ends``.
+    Only those whose first ``size`` - 1 words are in ``begins`` and whose last are
+    in ``ends``. The two places there identify a phrase in a number of 64 bits.
     """
     before = np.argsort(transform, kind="stable")
     stops = int(np.count_nonzero(transform == 0))
@@ -153,16 +155,19 @@ def phrase_counts(transform: np.ndarray, word_keys: np.ndarray, size: int, begin
         group = np.full(len(transform), -1, np.int64)
         group[stops + whole] = np.repeat(np.arange(len(new)), counts)
         keys = phrase_key(heads, rests)
-    wanted = is_in(begin, begins) & is_in(rests, ends)
-    return heads[wanted], rests[wanted], counts[wanted]
+    begin, end = places_in(begins, begin), places_in(ends, rests)
+    wanted = (begin >= 0) & (end >= 0)
+    return (begin[wanted] << 32) | end[wanted], counts[wanted]
 
 
-def extended_phrases(shards: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
-    """(head, rest, f): phrases of ``size`` words with their counts in all shards.
+def extended_phrases(shards: DataFrame, shorter: DataFrame, size: int, least: int) -> DataFrame:
+    """(begin, end, f): phrases of ``size`` words found ``least`` times or more in all shards.
 
-    ``shorter`` holds the keys of the frequent phrases with a word less. They are
-    handed to the tasks in slices of bounded size, every slice of beginnings with
-    every slice of ends.
+    ``shorter`` holds the keys of the frequent phrases with a word less, and
+    ``begin`` and ``end`` are those of a phrase without its last and its first word.
+    The keys are handed to the tasks in slices of bounded size, every slice of
+    beginnings with every slice of ends, so that a phrase is shuffled as two places
+    in them rather than as its words.
     """
     context, n = shards.sparkSession.sparkContext, shorter.count()
     slices = max(1, -(-n // PHRASES_AT_ONCE))
@@ -171,20 +176,25 @@ def extended_phrases(shards: DataFrame, shorter: DataFrame, size: int) -> DataFr
         rows = shorter.where(F.pmod(F.xxhash64("key"), F.lit(slices)) == i).select("key").toArrow()
         return context.broadcast(np.sort(rows["key"].to_numpy().view(np.uint64)))
 
-    def counted(begins, ends):
+    def counted(begins, ends) -> DataFrame:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for transform, keys in zip(batch.column("transform"), batch.column("keys")):
-                    found = phrase_counts(np.frombuffer(transform.as_buffer(), np.int32), keys.values.to_numpy().view(np.uint64),
-                                          size, begins.value, ends.value)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(column.astype(np.int64, copy=False)) for column in (found[0].view(np.int64), found[1].view(np.int64), found[2])],
-                        ["head", "rest", "f"])
-        return shards.select("transform", F.col("words.key").alias("keys")).mapInArrow(rows, "head bigint, rest bigint, f bigint")
+                    phrases, counts = phrase_counts(
+                        np.frombuffer(transform.as_buffer(), np.int32), keys.values.to_numpy().view(np.uint64),
+                        size, begins.value, ends.value)
+                    yield pa.RecordBatch.from_arrays([pa.array(phrases), pa.array(counts.astype(np.int64))], ["phrase", "f"])
+
+        def key_in(known) -> Callable:
+            return F.pandas_udf(lambda place: pd.Series(known.value[place.to_numpy()].view(np.int64)), LongType())
+
+        found = (shards.select("transform", F.col("words.key").alias("keys")).mapInArrow(rows, "phrase bigint, f bigint")
+                 .groupBy("phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+        return found.select(key_in(begins)(F.shiftright("phrase", 32)).alias("begin"),
+                            key_in(ends)(F.col("phrase").bitwiseAND((1 << 32) - 1)).alias("end"), "f")
 
     parts = [share(i) for i in range(slices)]
-    found = reduce(DataFrame.unionByName, [counted(begins, ends) for begins in parts for ends in parts])
-    return found.groupBy("head", "rest").agg(F.sum("f").alias("f"))
+    return reduce(DataFrame.unionByName, [counted(begins, ends) for begins in parts for ends in parts])
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -198,15 +208,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
                                 .groupBy("lang", "word", "key").agg(F.sum("n").alias("f")))
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     words = words.where(F.col("f") >= least)
-    lengths = [reliable_checkpoint(words.select("lang", "key", F.array("word").alias("words"), "f"))]
-    heads = words.select(F.col("key").alias("head"), "word")
+    lengths = [reliable_checkpoint(words.select("lang", "key", F.col("key").alias("head"), F.array("word").alias("words"), "f"))]
     for size in range(2, longest + 1):
-        shorter = lengths[-1]
-        found = extended_phrases(shards, shorter, size).where(F.col("f") >= least)
-        named = (found.join(heads, "head").join(
-            shorter.select(F.col("key").alias("rest"), "lang", F.col("words").alias("others")), "rest"))
-        lengths.append(reliable_checkpoint(named.select(
-            "lang", phrase_keys("head", "rest").alias("key"), F.concat(F.array("word"), "others").alias("words"), "f")))
+        begins = lengths[-1].select(F.col("key").alias("begin"), "lang", "head", F.col("words").alias("first_words"))
+        ends = lengths[-1].select(F.col("key").alias("end"), F.slice("words", -1, 1).alias("last_word"))
+        found = extended_phrases(shards, lengths[-1], size, least).join(begins, "begin").join(ends, "end")
+        lengths.append(reliable_checkpoint(found.select(
+            "lang", phrase_keys("head", "end").alias("key"), "head", F.concat("first_words", "last_word").alias("words"), "f")))
     return reduce(DataFrame.unionByName, lengths).select("lang", "words", "f"), totals
 
 
