@@ -164,5 +164,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          **options) -> DataFrame:
     """``docs`` without its contaminated rows, all columns unchanged."""
     found = contamination(docs, benchmark, id_col=id_col, text_col=text_col, **options)
-    dropped = reliable_checkpoint(found.where("contaminated").select(F.col("doc").alias("dropped_key")).distinct())
-    return docs.join(small_side(dropped), row_key(docs[id_col], docs[text_col]) == F.col("dropped_key"), "left_anti")
+    dropped = small_side(reliable_checkpoint(
+        found.where("contaminated").select(F.col("doc").alias("dropped_key")).distinct()))
+    return docs.join(dropped, row_key(docs[id_col], docs[text_col]) == dropped["dropped_key"], "left_anti")

@@ -274,7 +274,11 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
         groups.where(F.struct(F.col(id_col).alias("id"), "text_hash") == F.col("kept"))
         .groupBy(F.col("kept").alias("kept_key")).agg(F.count("*").alias("copies")))
     own_key = row_key(docs[id_col], docs[text_col])
-    chosen = lambda keys: docs.join(small_side(keys), own_key == F.col("kept_key"), "left_semi")
+
+    def chosen(keys: DataFrame) -> DataFrame:
+        keys = small_side(keys)
+        return docs.join(keys, own_key == keys["kept_key"], "left_semi")
+
     repeated = kept.where("copies > 1")
     once = chosen(kept.where("copies = 1"))
     # Only rows that repeat both id and text have to be told apart by a shuffle.

@@ -110,8 +110,8 @@ def fitted_quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = 10
     the same web text, so their share of good ones estimates the class prior.
     """
     in_training = id_share(F.col("doc_id"), 5) != 0
-    known = labels.where(in_training)
-    share = agreed_labels(known, "quality").agg(F.avg("quality")).first()[0]
+    known = agreed_labels(labels.where(in_training), "quality")
+    share = known.agg(F.avg("quality")).first()[0]
     trusted = labelled_texts(docs, known.where("quality = 1"), "quality", most_rows)
     web = bounded_sample(docs.where(in_training).select("doc_id"), "doc_id", most_rows).distinct()
     unlabelled = docs.select("doc_id", "text").join(F.broadcast(web), "doc_id", "left_semi")

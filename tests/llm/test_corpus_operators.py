@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from snapmetrics.llm import (bpe, decontamination, html_text, near_duplicates, personal_data, quality, recurrent_lm,
                              secrets, toxicity)
+from snapmetrics.llm import queries
 from snapmetrics.llm.texts import measure_texts
 from tests.conftest import data_root
 
@@ -96,6 +97,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, text), (5, "alone here")]
 
 
+def test_columns_named_like_internal_ones_are_kept(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    docs = frame(spark, [(1, passage), (2, passage), (3, "nothing of the kind")]).selectExpr(
+        "*", "'mine' AS kept_key", "'mine' AS dropped_key", "'mine' AS copies", "'mine' AS text_hash", "'mine' AS contaminated")
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    clean = decontamination.without_contaminated(docs, spark.createDataFrame([("i", passage)], "item_id string, text string"))
+    assert clean.columns == docs.columns and [r.doc_id for r in clean.collect()] == [3]
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b = (near_duplicates.shingle_bag(("x y z u v " * n + " ".join(map(str, range(60)))).split()) for n in (30, 20))
     x, y = (Counter(dict(zip(s.tolist(), c.tolist()))) for s, c in (a, b))
@@ -247,3 +258,11 @@ def test_pipeline_stages(spark, folder):
         assert docs.columns == columns or at == len(corpus_pipeline.STAGES) - 1, name
     assert counts == sorted(counts, reverse=True) and counts[3] == counts[4] == counts[5] > 0
     assert docs.where("decoded IS NULL OR n_tokens IS NULL").isEmpty()
+
+
+def test_ids_with_conflicting_quality_labels_are_not_trusted(spark, monkeypatch):
+    docs = frame(spark, [(i, f"text {i}") for i in range(40)])
+    labels = spark.createDataFrame([(i, 1) for i in range(20)] + [(i, 0) for i in range(10, 30)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "fit_quality", lambda trusted, unlabelled, share: {r.text for r in trusted.collect()})
+    trusted = queries.fitted_quality_model(docs, labels)
+    assert trusted and trusted <= {f"text {i}" for i in range(10)}

@@ -70,7 +70,7 @@ def test_spelling_variants_match_brute_force(spark, folder):
     assert len(got) == len(wanted) and {tuple(r) for r in got} == wanted
 
 
-def test_near_words_of_every_length_and_place(spark, monkeypatch):
+def test_near_words_of_every_length_and_place(spark):
     """Invented words with double letters, accents, chains of forms and more letters than the trie takes."""
     draw = random.Random(5)
     words = {"aaaaaa": 700, "aaaaaaa": 100, "aaaaaaaa": 9, "aabbaa": 5, "abbaaa": 5, "éclair": 6, "eclair": 31, "eclairs": 200}
