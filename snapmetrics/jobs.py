@@ -547,6 +547,11 @@ def campaign_audience_pagerank(spark, location):
     return CO.campaign_audience_pagerank(t.campaign_accounts, t.users, t.photos, t.follows)
 
 
+def campaign_hashtag_fit(spark, location):
+    t = _t(spark, location)
+    return CO.campaign_hashtag_fit(t.campaign_accounts, t.users, t.photos, t.likes, t.comments, t.follows, t.tags, t.photo_tags)
+
+
 # Trends ------------------------------------------------------------------------
 
 def posting_hour_effect(spark, location):

@@ -276,3 +276,26 @@ def test_audience_pagerank_solves_the_linear_system(spark, folder, at_once):
         ordered = sorted(rows.values(), key=lambda r: r.candidate_rank)
         assert [r.candidate_rank for r in ordered] == list(range(1, len(rows) + 1))
         assert all(a.score >= b.score for a, b in zip(ordered, ordered[1:]))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_hashtags_of_an_audience_match_plain_python(spark, folder):
+    users, photos, likes, comments, follows, tags, photo_tags, accounts = (rows_in(folder, n) for n in (
+        "users", "photos", "likes", "comments", "follows", "tags", "photo_tags", "campaign_accounts"))
+    _, hashtags = hashtags_of_photos(tags, photo_tags)
+    names = {tag: None if name is None else fold_value(name, True) for tag, name, _ in tags}
+    ids, owner, taste = {u[0] for u in users}, {p[0]: p[2] for p in photos}, defaultdict(set)
+    for user, photo in [(r[0], r[1]) for r in likes] + [(r[2], r[3]) for r in comments]:
+        if user in ids and photo in owner and owner[photo] != user:
+            for tag in hashtags[photo]:
+                taste[tag].add(user)
+    wanted = set()
+    for campaign in {c for c, _ in accounts if c is not None}:
+        own = {u for c, u in accounts if c == campaign} & ids
+        audience = {a for a, b, _ in follows if b in own and a != b and a in ids}
+        for tag, fond in taste.items():
+            both = len(fond & audience)
+            if both and (lift := Fraction(both * len(users), len(audience) * len(fond))) > 1:
+                wanted.add((campaign, tag, names[tag], both, len(fond), float(lift)))
+    got = jobs.campaign_hashtag_fit(spark, os.path.join(data_root(), folder)).collect()
+    assert len(got) == len(wanted) > 0 and {tuple(r) for r in got} == wanted
