@@ -5,9 +5,11 @@ A text is a bag of runs of five words. Signatures (Ertl, "BagMinHash", KDD
 ten times counts ten times. Texts that agree in a whole band of their
 signatures become candidates, candidates are verified on their exact bags, and
 verified links are closed to groups. Equal texts are one node from the start,
-and within a band texts are first compared with a few pivots only, which joins
+and within a band texts are first compared with one pivot only, which joins
 most of a large group at a cost in proportion to its size. Similar texts of a
-band that are still apart are then found by an exact prefix-filtered join.
+band that are still apart are then found exactly, by what sets each text apart
+from the common centre of its surroundings: in a large group of edited copies
+that is little and rare, while what the texts share is much and found in all.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from snapmetrics.llm.texts import row_key, small_side, text_function
 from snapmetrics.operators.graph_algorithms import connected_components
@@ -137,70 +139,118 @@ def unpacked(elements: pd.Series) -> pd.Series:
     return elements.map(lambda packed: np.frombuffer(packed, np.int32))
 
 
-def candidate_pairs(nodes: DataFrame, pivots: int) -> DataFrame:
-    """Distinct (a, b, lowest, crowded), a < b, of texts with an equal band: each text with the band's pivots.
+@F.pandas_udf(StructType().add("apart", ArrayType(IntegerType())).add("inside", IntegerType()))
+def set_apart(elements: pd.Series, centre: pd.Series) -> pd.DataFrame:
+    """Elements that only one of text and centre has, and how many both have."""
+    rows = []
+    for packed, common in zip(elements, centre):
+        text, common = np.frombuffer(packed, np.int32), np.asarray(common, np.int32)
+        apart = np.setxor1d(text, common, assume_unique=True)
+        rows.append((apart, (len(text) + len(common) - len(apart)) // 2))
+    return pd.DataFrame(rows, columns=["apart", "inside"])
 
-    One pivot is the text with the lowest digest, flagged ``lowest``: bands that
-    hold the same group mostly agree on it. The others have the lowest hash in
-    their band under one seed. Every band draws its own, so a text meets many
-    members of a large group. Pairs of a band that may hold two texts besides its
-    pivots are flagged ``crowded``.
+
+def candidate_pairs(nodes: DataFrame) -> DataFrame:
+    """Distinct (a, b, crowded), a < b: each text b with the lowest text a of a band they share.
+
+    Bands that hold the same group mostly agree on their lowest text. Pairs of a
+    band that may hold a third text are flagged ``crowded``.
     """
     members = nodes.select("node", F.explode("bands").alias("band"))
-    draws = [F.min(F.struct(F.xxhash64("node", "band", F.lit(seed)).alias("draw"), "node")).alias(f"p{seed}")
-             for seed in range(pivots)]
-    shared = (members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                          F.count("*").alias("size"), *draws)
-              .where("low < high")
-              .withColumn("pivots", F.array_distinct(F.array("low", *(F.col(f"p{seed}.node") for seed in range(pivots)))))
-              .select("band", "low", (F.col("size") > F.size("pivots") + 1).alias("crowded"),
-                      F.explode("pivots").alias("pivot")))
-    return (members.join(shared, "band").where("node != pivot")
-            .groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-            .agg(F.max(F.col("pivot") == F.col("low")).alias("lowest"), F.max("crowded").alias("crowded")))
+    shared = (members.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("high"), F.count("*").alias("size"))
+              .where("a < high").select("band", "a", (F.col("size") > 2).alias("crowded")))
+    return (members.join(shared, "band").where("node != a")
+            .groupBy("a", F.col("node").alias("b")).agg(F.max("crowded").alias("crowded")))
 
 
 def texts_apart(nodes: DataFrame, pairs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Rows (node, component) of ``placed`` that share a crowded band with a text of another component."""
+    """(node, cluster) of texts that share a crowded band with a text of another component.
+
+    Texts that share such a band are in one cluster.
+    """
     crowded = pairs.where("crowded").select(F.explode(F.array("a", "b")).alias("node")).distinct()
     members = reliable_checkpoint(
         placed.join(crowded, "node", "left_semi").select("node", F.xxhash64("component").alias("team"))
         .join(nodes.select("node", "bands").dropDuplicates(["node"]), "node")
         .select("node", "team", F.explode("bands").alias("band")))
-    mixed_bands = (members.groupBy("band").agg(F.min("team").alias("low"), F.max("team").alias("high"))
-                   .where("low != high").select("band"))
-    found = members.join(small_side(mixed_bands), "band", "left_semi").select("node").distinct()
-    return placed.join(small_side(found), "node", "left_semi")
+    mixed_bands = (members.groupBy("band").agg(F.min("team").alias("low"), F.max("team").alias("high"),
+                                               F.min("node").alias("first"))
+                   .where("low != high").select("band", "first"))
+    links = reliable_checkpoint(members.join(mixed_bands, "band").where("node != first")
+                                .select(F.col("first").alias("u"), F.col("node").alias("v")).distinct())
+    if links.isEmpty():
+        return links.select(F.col("u").alias("node"), F.xxhash64("v").alias("cluster"))
+    return connected_components(links).select(F.col("id").alias("node"), F.xxhash64("component_id").alias("cluster"))
+
+
+def places_in_clusters(texts: DataFrame, threshold: float) -> DataFrame:
+    """(node, cluster, size, apart, inside, distance) for ``texts`` (node, cluster, elements).
+
+    The centre of a cluster holds the elements that more than half of its texts
+    have, so it is at most twice as large as an average text; it may be empty.
+    ``distance`` is the number of elements in ``apart``, less the part of the
+    differences that a similar text of this size may have. Two texts are as
+    similar as ``threshold`` exactly if they share at least half the sum of
+    their distances among the elements in ``apart``.
+    """
+    sizes = reliable_checkpoint(texts.groupBy("cluster").agg(F.count("*").alias("texts")))
+    frequent = (texts.select("cluster", F.explode(unpacked("elements")).alias("element"))
+                .groupBy("cluster", "element").agg(F.count("*").alias("n")).where("n > 1")
+                .join(small_side(sizes), "cluster").where("2 * n > texts")
+                .groupBy("cluster").agg(F.collect_list("element").alias("common")))
+    centres = sizes.join(frequent, "cluster", "left").select(
+        "cluster", F.coalesce("common", F.array().cast("array<int>")).alias("centre"))
+    size = (F.length("elements") / 4).cast("int")
+    return (join_by_output(texts, reliable_checkpoint(centres), "cluster", 10_000)
+            .select("node", "cluster", size.alias("size"), set_apart("elements", "centre").alias("set"))
+            .select("node", "cluster", "size", "set.*")
+            .withColumn("distance", F.size("apart") - F.col("size") * ((1 - threshold) / (1 + threshold))))
+
+
+def central_pairs(texts: DataFrame) -> DataFrame:
+    """(a, b): the text nearest to the centre of its cluster with each that is similar whatever they share.
+
+    Two texts whose distances add up to nothing or less are similar. Both are
+    then also similar to the nearest text, so these pairs stand for all such pairs.
+    """
+    nearest = texts.groupBy("cluster").agg(F.min(F.struct("distance", "node")).alias("nearest"))
+    return (texts.join(small_side(nearest), "cluster")
+            .where((F.col("distance") + F.col("nearest.distance") <= 1e-6) & (F.col("node") != F.col("nearest.node")))
+            .select(F.col("nearest.node").alias("a"), F.col("node").alias("b")))
 
 
-def pairs_apart(texts: DataFrame, threshold: float) -> DataFrame:
-    """Distinct (a, b) of texts in different components, with every pair as similar as ``threshold`` among them.
+def pairs_apart(texts: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """Distinct (a, b) of texts of a cluster in different components, with all other similar pairs among them.
 
-    Prefix filtering with positional pruning. Elements are ordered rarest first,
-    those of a single component before all others. From the first element that
-    two similar texts share, both must have enough elements left to reach the
-    overlap they need. Elements of a single component cannot be shared, so only
-    the others are kept. Pruning works on classes of (element, size, elements
-    left), before any texts are paired.
+    Prefix filtering with positional pruning on what sets texts apart from their
+    centre. Elements are ordered rarest first, and those of a single component
+    are left out, as they cannot be shared. From the first element that two
+    similar texts share, both must have enough elements left to reach the
+    overlap they need. Pruning works on classes of texts with the same element,
+    size, distance and number of elements left, before any texts are paired.
     """
-    held = texts.select("node", F.xxhash64("component").alias("team"),
-                        (F.length("elements") / 4).cast("int").alias("size"),
-                        F.explode(unpacked("elements")).alias("element"))
-    common = (held.groupBy("element").agg(F.count("*").alias("n"), F.min("team").alias("low"), F.max("team").alias("high"))
-              .where("low != high").select("element", "n"))
-    ordered = (held.join(common, "element").groupBy("node", "team", "size")
+    # The least overlap with any similar text; a millionth less, so that rounding never drops a pair.
+    least = F.greatest(F.lit(1.0), threshold * F.col("size") - F.col("inside"),
+                       F.col("distance") - F.col("size") * ((1 - threshold) / (1 + threshold) / threshold)) - 1e-6
+    held = (texts.where(F.size("apart") >= least)
+            .join(placed.select("node", F.xxhash64("component").alias("team")), "node")
+            .select("node", "team", "distance", least.alias("least"), F.explode("apart").alias("element"), "cluster"))
+    common = (held.groupBy("cluster", "element")
+              .agg(F.count("*").alias("n"), F.min("team").alias("low"), F.max("team").alias("high"))
+              .where("low != high").select("cluster", "element", "n"))
+    ordered = (held.join(common, ["cluster", "element"]).groupBy("node", "team", "cluster", "distance", "least")
                .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("shared")))
-    # A millionth less than needed, so that rounding never drops a pair.
     prefix = reliable_checkpoint(
-        ordered.select("node", "team", "size", F.size("shared").alias("k"), F.posexplode("shared").alias("at", "e"))
-        .withColumn("left", F.col("k") - F.col("at")).where(F.col("left") >= threshold * F.col("size") - 1e-6)
-        .select("node", "team", F.struct("e.element", "size", "left").alias("place")))
+        ordered.select("node", "team", "cluster", "distance", "least", F.size("shared").alias("k"),
+                       F.posexplode("shared").alias("at", "e"))
+        .withColumn("left", F.col("k") - F.col("at")).where("left >= least")
+        .select("node", "team", F.struct("cluster", "e.element", "distance", "left").alias("place")))
     classes = prefix.groupBy("place").agg(F.min("team").alias("low"), F.max("team").alias("high"))
-    x, y = (classes.select(F.col("place.element").alias("element"), F.col("place").alias(f"place_{end}"),
+    x, y = (classes.select("place.cluster", "place.element", F.col("place").alias(f"place_{end}"),
                            F.col("low").alias(f"low_{end}"), F.col("high").alias(f"high_{end}")) for end in "ab")
-    needed = (F.col("place_a.size") + F.col("place_b.size")) * (threshold / (1 + threshold)) - 1e-6
-    fitting = reliable_checkpoint(x.join(y, "element").where(
-        (F.least("place_a.left", "place_b.left") >= needed)
+    together = F.col("place_a.distance") + F.col("place_b.distance")
+    fitting = reliable_checkpoint(x.join(y, ["cluster", "element"]).where(
+        (together > 0) & (F.least("place_a.left", "place_b.left") >= together / 2 - 1e-6)
         & (F.least("low_a", "low_b") != F.greatest("high_a", "high_b"))).select("place_a", "place_b"))
     ends = prefix.select(F.col("node").alias("a"), F.col("team").alias("team_a"), F.col("place").alias("place_a"))
     first = reliable_checkpoint(join_by_output(ends, fitting, "place_a")
@@ -226,29 +276,29 @@ def joined_where_similar(placed: DataFrame, bags: DataFrame, asked: DataFrame, t
         "node", F.coalesce("component_id", "component").alias("component")))
 
 
-def similar_groups(nodes: DataFrame, threshold: float, pivots: int) -> DataFrame:
+def similar_groups(nodes: DataFrame, threshold: float) -> DataFrame:
     """(node, component): candidates joined wherever their bags overlap by at least ``threshold``.
 
-    Pairs with the lowest text of a band are verified first. They join most of
-    every group, and of the other pairs only those between texts that are still
-    apart can add anything, so a large group costs few comparisons a text. Texts
-    that were never compared, as neither is a pivot, come last.
+    Pairs with the lowest text of a band are verified first, then pairs with the
+    text nearest to the centre of a cluster. Both are few for each text and join
+    most of every group. The exact join then only looks for links between texts
+    that are still apart.
     """
-    pairs = reliable_checkpoint(candidate_pairs(nodes, pivots))
+    pairs = reliable_checkpoint(candidate_pairs(nodes))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bags = reliable_checkpoint(nodes.select("node", "elements").join(small_side(ends), "node", "left_semi")
                                .dropDuplicates(["node"]))
-    placed = bags.select("node", F.col("node").alias("component"))
-    for lowest in (True, False):
-        placed = joined_where_similar(placed, bags, pairs.where(F.col("lowest") == lowest), threshold)
+    placed = joined_where_similar(bags.select("node", F.col("node").alias("component")), bags, pairs, threshold)
     apart = reliable_checkpoint(texts_apart(nodes, pairs, placed))
     if apart.isEmpty():
         return placed
-    return joined_where_similar(placed, bags, pairs_apart(apart.join(bags, "node"), threshold), threshold)
+    texts = reliable_checkpoint(places_in_clusters(apart.join(bags, "node"), threshold))
+    placed = joined_where_similar(placed, bags, central_pairs(texts), threshold)
+    return joined_where_similar(placed, bags, pairs_apart(texts, placed, threshold), threshold)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          threshold: float = 0.8, size: int = 128, rows: int = 4, pivots: int = 2) -> DataFrame:
+                          threshold: float = 0.8, size: int = 128, rows: int = 4) -> DataFrame:
     """One row per row of ``docs``: its id, ``text_hash``, and ``kept``, the (id, text_hash) its group keeps.
 
     Groups are the connected components of texts with a similarity of at least
@@ -260,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          "node binary, elements binary, bands array<bigint>")
     signed = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"), sign(F.col(text_col)).alias("s"))
     nodes = write_parquet(signed.select(id_col, "text_hash", "s.*"), fresh_location(docs.sparkSession, "signatures"))
-    groups = similar_groups(nodes, threshold, pivots)
+    groups = similar_groups(nodes, threshold)
     placed = nodes.select(id_col, "text_hash", "node").join(groups, "node", "left").select(
         id_col, "text_hash", F.coalesce("component", "node").alias("component"))
     kept = placed.groupBy("component").agg(F.min(F.struct(F.col(id_col).alias("id"), "text_hash")).alias("kept"))
