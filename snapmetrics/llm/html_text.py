@@ -5,7 +5,8 @@ score negative or nothing. The contiguous run with the highest sum, found in
 one scan, is the content region. How much a word (in or out of a link) and
 each tag count is learned from pages whose authors marked the article
 themselves with an ``<article>`` or ``<main>`` element. Elements that are never
-part of an article are left out wherever they stand.
+part of an article are left out wherever they stand, but the first marked
+article of a page is read whatever it stands in.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ BLOCKS = set("address article aside blockquote body center dd details div dl dt
              "table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 MARKED = {"article", "main"}
+#: Names that say what else a page holds, such as "has-sidebar" on its main column.
+BESIDE = re.compile(r"(?<![\w-])(?:has|with|no)[_-][\w-]+", re.I)
+#: Elements whose end tag may be left out, with the tags that then end them.
+OPEN_ENDED = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
+              "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"}}
+LISTS = {"ul", "ol", "menu", "dl", "table"}
 
 
 def tokens(page: str):
@@ -58,23 +65,41 @@ def tokens(page: str):
                 at = end.start() if end else size
 
 
+def named_apart(attributes: str) -> bool:
+    """Whether a class, id or role names a part of a page that is no article."""
+    return any(ROLES.search(BESIDE.sub("", a or b or c)) for a, b, c in NAMED.findall(attributes))
+
+
 def is_apart(tag: str, attributes: str, marked: int) -> bool:
     """Whether an element never belongs to the article. A header inside an article does."""
     if tag in APART or tag == "header" and not marked:
         return True
-    return tag not in MARKED and tag not in ("html", "body") and any(
-        ROLES.search(a or b or c) for a, b, c in NAMED.findall(attributes))
+    return tag not in MARKED and tag not in ("html", "body") and named_apart(attributes)
+
+
+def ends_unclosed(element: str, tag: str, closing: bool, nested: int) -> bool:
+    """Whether a tag ends an open element without its end tag; ``nested`` counts the lists opened within it."""
+    if element == "p":
+        return tag in BLOCKS and not (closing and tag == "p")
+    return element in OPEN_ENDED and (nested < 0 or not nested and not closing and tag in OPEN_ENDED[element])
 
 
 def scored_sequence(page: str) -> list[tuple[str, str, bool, bool]]:
     """(kind, text, apart?, in a marked article?) per piece; kind is a tag, "word" or "link word"."""
-    found, apart, depth, marked, links = [], "", 0, 0, 0
+    found, apart, depth, nested, marked, links, met = [], "", 0, 0, 0, 0, set()
     for tag, closing, rest in tokens(page):
         if not tag:
             found.append(("link word" if links else "word", rest, bool(apart), marked > 0))
             continue
-        if tag in MARKED and apart in ("nav", "header", "head"):
+        if apart and tag in LISTS:
+            nested += -1 if closing else 1
+        if apart and ends_unclosed(apart, tag, closing, nested):
+            apart = ""
+        if tag in MARKED and (apart in ("nav", "header", "head")
+                              or not closing and tag not in met and not named_apart(rest)):
             apart = ""
+        if tag in MARKED:
+            met.add(tag)
         if tag in MARKED and not apart:
             marked = max(0, marked + (-1 if closing else 1))
         if apart:
@@ -83,7 +108,7 @@ def scored_sequence(page: str) -> list[tuple[str, str, bool, bool]]:
                 if not depth:
                     apart = ""
         elif not closing and tag not in VOID and is_apart(tag, rest, marked):
-            apart, depth = tag, 1
+            apart, depth, nested = tag, 1, 0
         elif tag == "body" and not closing:
             apart = ""
         if tag == "a":

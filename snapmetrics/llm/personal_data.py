@@ -91,6 +91,7 @@ def span_features(span: str, before: str, after: str) -> list[float]:
         float(len(groups) >= 3 and n >= 9), float(len(groups) == 1), float(n < 9), float(n > 15),
         float("/" in span), float("  " in span), float("(" in span), float("-" in span),
         float(span[:1] == " " or span[-1:] == " "), len(span) / 20,
+        float(span[:1] == "0" and 10 <= n <= 11 and 2 <= len(groups) <= 5 and "/" not in span and "-" not in span),
     ]
 
 
@@ -148,7 +149,15 @@ def training_stretches(count: int, seed: int = 7) -> list[tuple[str, list[tuple[
         digits += next(d for d in "0123456789" if luhn(digits + d))
         return pick("", " ", "-").join(digits[i:i + 4] for i in range(0, 16, 4))
 
+    def national() -> str:
+        """A number with its leading 0, in groups as written in France, Britain and Germany."""
+        return "0" + pick(" ", " ", ".").join(pick(
+            (number(1), number(2), number(2), number(2), number(2)), (f"{number(2)}", number(4), number(4)),
+            (number(3), number(7)), (number(4), number(6))))
+
     def phone() -> str:
+        if random.random() < 0.4:
+            return national()
         area, middle, end = number(3), number(3), number(4)
         return pick("", "", "+1 ", "1-") + pick(f"({area}) {middle}-{end}", f"{area}-{middle}-{end}",
                                                 f"{area}.{middle}.{end}", f"({area}) {middle} {end}")
@@ -157,7 +166,7 @@ def training_stretches(count: int, seed: int = 7) -> list[tuple[str, list[tuple[
         lambda: f"user{number(2)}{pick(' [at] ', '(at)', ' (at) ')}mail{pick('.', ' [dot] ', '(dot)')}org",
         lambda: ".".join(map(str, random.integers(0, 256, 4))), card, phone,
         lambda: pick(number(random.integers(7, 24)), f"{number(4)}-{number(2)}-{number(2)}",
-                     f"{number(2)}/{number(2)}/{number(4)}", " ".join(number(2) for _ in range(random.integers(3, 9))),
+                     f"{number(2)}/{number(2)}/{number(4)}", " ".join([str(random.integers(10, 100)), *(number(2) for _ in range(random.integers(2, 8)))]),
                      f"{number(3)}.{number(3)}.{number(3)}", f"{number(4)} {number(4)}", f"{number(1)}.{number(8)}"))
     found = []
     for _ in range(count):

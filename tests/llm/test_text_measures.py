@@ -12,9 +12,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from snapmetrics.llm import bpe, compression, html_text, personal_data, secrets
+from snapmetrics.llm.patterns import match_spans
 from snapmetrics.llm.texts import measure_texts
 
 SCHEMA = "doc_id long, text string, score double, spans string, found string"
@@ -213,3 +215,33 @@ def test_best_segmentation_equals_trying_all():
 
         path = personal_data.best_path(len(borders) - 1, spans, rows @ weights.T)
         assert np.isclose(sum(scores[i, j][k] for i, j, k in path), best(0))
+
+
+def test_articles_in_unusual_places_are_read():
+    body = "<p>The river rose two metres in one night.</p><p>By noon the bridge was closed to all traffic.</p>"
+    text = "The river rose two metres in one night.\nBy noon the bridge was closed to all traffic."
+    menu = "<ul><li class='social'>Share<li>Home</ul>"
+    pages = [f"<body>{menu}<div class='content has-sidebar'><article>{body}</article><aside>More</aside></div></body>",
+             f"<body><form action='/'><main><article>{body}</article></main><button>Go</button></form></body>",
+             f"<body><article><p class='notice'>We use cookies{body}</article><div class='comments'>"
+             "<article>First of all readers to say so here!</article></div></body>",
+             f"<body><div class='sidebar'>Top ten</div><div class='has-sidebar'>{body}</div></body>"]
+    for page in pages:
+        assert html_text.main_text(page, {"li": -1.0, "ul": -1.0, "p": 0.0}) == text
+
+
+def test_matches_of_a_long_text_are_placed(spark):
+    for n in (0, 1, 255, 256, 257, 30_000):
+        text = "é" + "ab, " * n
+        spans = frame(spark, [text]).select(match_spans(F.col("text"), "a(b)", 1).alias("s")).first().s
+        assert [tuple(s) for s in spans] == [(m.start(), m.end(), "b") for m in re.finditer("ab", text)]
+
+
+def test_national_phone_numbers_are_found():
+    # Made-up numbers.
+    weights = personal_data.trained_weights()
+    for number in ("06 12 34 56 78", "020 7946 0958", "0171 2345678"):
+        found = personal_data.find_personal_data([f"call {number} today"], weights)["spans"][0]
+        assert [(s["kind"], s["start"], s["end"]) for s in found] == [("phone", 5, 5 + len(number))], number
+    for plain in ("12 34 56 78 90", "2021-03-04", "1234 5678"):
+        assert not personal_data.find_personal_data([f"read {plain} there"], weights)["spans"][0], plain
