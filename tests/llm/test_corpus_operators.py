@@ -89,6 +89,21 @@ def test_similar_pairs_within_a_large_template_family_are_joined(spark):
     assert {r.doc_id: r.kept.id for r in groups} == {i: i - i % 2 for i in range(160)}
 
 
+def test_edited_copies_of_one_text_match_brute_force(spark):
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(5000)}" for _ in range(150)]
+    rows = []
+    for i in range(250):
+        copy = list(base)
+        for at in draw.sample(range(150), draw.randint(1, 6)):
+            copy[at] = f"x{draw.randrange(10 ** 6)}"
+        rows.append((i, " ".join(copy)))
+    found = {}
+    for row in near_duplicates.near_duplicate_groups(frame(spark, rows)).collect():
+        found.setdefault(row.kept.id, []).append(row.doc_id)
+    assert sorted(map(sorted, found.values())) == brute_groups(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = frame(spark, [(None, text), (3, text), (3, text), (4, text + " more"), (5, "alone here"), (5, "alone here")])
