@@ -143,7 +143,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_co
     """One row per document row: ``doc`` (its key), ``n_words``, ``n_hit``, ``n_items``, ``items``, ``contaminated``.
 
     ``n_hit`` counts the words inside a passage shared with the benchmark, and
-    ``items`` lists the matching item ids in order. A document is contaminated
+    ``items`` lists the matching item ids in order. ``n_items`` is their number: an id
+    with several texts counts once, and items without an id hit but are not counted. A document is contaminated
     if at least one in ``one_in`` of its words is hit. A null or empty text has no
     words and no hits; an empty benchmark hits none.
     """
@@ -151,12 +152,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, id_co
     index = build_index(docs, items.select(F.explode("terms").alias("term")), id_col, text_col)
     hits = (phrase_matches(docs, items, index, window, id_col, text_col)
             .groupBy("doc").agg(covered_words(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
-                                F.sort_array(F.collect_set("item_id")).alias("items"),
-                                F.count_distinct("item").alias("n_items")))
+                                F.sort_array(F.collect_set("item_id")).alias("items")))
     zero, none = F.lit(0), F.array().cast("array<string>")
     return index.docs.join(hits, "doc", "left").select(
         "doc", F.col("n_words").cast("long"), F.coalesce("n_hit", zero).cast("long").alias("n_hit"),
-        F.coalesce("n_items", zero).cast("long").alias("n_items"), F.coalesce("items", none).alias("items"),
+        F.coalesce(F.array_size("items"), zero).cast("long").alias("n_items"), F.coalesce("items", none).alias("items"),
         F.coalesce(F.col("n_hit") * one_in >= F.col("n_words"), F.lit(False)).alias("contaminated"))
 
 

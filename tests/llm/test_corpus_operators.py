@@ -281,3 +281,11 @@ def test_ids_with_conflicting_quality_labels_are_not_trusted(spark, monkeypatch)
     monkeypatch.setattr(quality, "fit_quality", lambda trusted, unlabelled, share: {r.text for r in trusted.collect()})
     trusted = queries.fitted_quality_model(docs, labels)
     assert trusted and trusted <= {f"text {i}" for i in range(10)}
+
+
+def test_items_are_counted_by_their_id(spark):
+    docs = frame(spark, [(1, "one two three and four five six"), (2, "seven eight"), (3, "none of it")])
+    items = spark.createDataFrame([("q", "one two three"), ("q", "four five six"), (None, "seven eight")],
+                                  "item_id string, text string")
+    found = {r.doc.id: (r.n_hit, r.n_items, r["items"]) for r in decontamination.contamination(docs, items).collect()}
+    assert found == {1: (6, 1, ["q"]), 2: (2, 0, []), 3: (0, 0, [])}
