@@ -86,6 +86,13 @@ def test_near_words_of_every_length_and_place(spark):
     assert {tuple(r) for r in spelling_variants.spelling_variants(table).collect()} == plain_variants(words)
 
 
+def test_a_shortened_word_is_not_shortened_again(spark):
+    """An invented document in which the checksum picks a word and also what is left of that word."""
+    docs = [(51887, "receiveds receieds " * 6, "en")]
+    counts = {r.word: r.n for r in spelling_variants.corpus_words(spark.createDataFrame(docs, DOCS)).collect()}
+    assert counts == counted_words(docs) and counts["receieds"] == 6
+
+
 def test_spelling_variants_of_odd_documents(spark):
     long_run = "x" * 20_000
     rows = [(None, "tomato " * 9, None), (1, None, "en"), (2, "", "en"), (2, f"{long_run} tomatoe " * 6, "en")]
