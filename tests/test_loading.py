@@ -62,3 +62,12 @@ def test_report_fails_on_a_bad_value_outside_the_key(spark, ansi):
             table_key_report({"users": users}, ["users"]).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", saved)
+
+
+def test_tasks_over_loaded_tables_stay_small_unless_the_session_says_otherwise(spark):
+    size, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    load_dataset(session, "/nowhere")
+    assert session.conf.get(size) == "8m"
+    session.conf.set(size, "5m")
+    load_dataset(session, "/nowhere")
+    assert session.conf.get(size) == "5m"
