@@ -193,6 +193,18 @@ def test_language_model_scores(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
+def test_language_model_learns_from_every_text(spark):
+    """Invented texts: those with alternating words hash higher than 2,000 others, and still count."""
+    draw = random.Random(12)
+    plain, nouns, verbs = vocabulary(draw, 30, "klm"), vocabulary(draw, 30, "bdg"), vocabulary(draw, 30, "aeiou")
+    hashed = lambda texts: frame(spark, enumerate(texts)).select("text", F.xxhash64("text").alias("h")).orderBy("h").collect()
+    low = hashed({" ".join(draw.choices(plain, k=5)) for _ in range(4000)})[:2000]
+    other = [" ".join(draw.choice((nouns, verbs)[k % 2]) for k in range(40)) for _ in range(700)]
+    training = [r.text for r in low] + [r.text for r in hashed(other[50:]) if r.h > low[-1].h]
+    held = recurrent_lm.score_documents(frame(spark, enumerate(other[:50])), frame(spark, enumerate(training))).collect()
+    assert sum(r.score - r.base_score for r in held) > 0.2 * sum(r.n_tokens for r in held)
+
+
 def test_gradients_match_differences():
     network, draw = recurrent_lm.GatedNetwork(n_classes=5, hidden=3), np.random.default_rng(9)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
