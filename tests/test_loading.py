@@ -71,3 +71,10 @@ def test_tasks_over_loaded_tables_stay_small_unless_the_session_says_otherwise(s
     session.conf.set(size, "5m")
     load_dataset(session, "/nowhere")
     assert session.conf.get(size) == "5m"
+
+
+def test_tasks_read_small_parts_of_tables_and_of_large_shuffles(spark):
+    session = spark.newSession()
+    load_dataset(session, "/nowhere")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "1000"
