@@ -194,6 +194,15 @@ def test_components_on_a_chain(spark):
     assert got[n] == (n, 1)
 
 
+def test_links_that_are_stars_need_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(GA, "reliable_checkpoint", lambda df: written.append(1) or df.localCheckpoint())
+    links = spark.createDataFrame([(1, 5), (9, 1), (1, 1), (1, 5), (2, 3), (None, 4)], "u long, v long")
+    found = sorted((r.id, r.component_id) for r in GA.connected_components(links).collect())
+    assert found == [(1, 1), (2, 2), (3, 2), (5, 1), (9, 1)]
+    assert len(written) == 1
+
+
 def test_unsettled_ranks_are_an_error(spark):
     users = spark.createDataFrame([(i,) for i in range(1, 5)], "id bigint")
     follows = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "follower_id bigint, followee_id bigint")
