@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from snapmetrics.llm import collocations, queries, repeated_passages, spelling_variants
@@ -181,6 +183,19 @@ def test_collocations_match_brute_force(spark, folder):
     assert len(got) == len(wanted) and {tuple(r) for r in got} == wanted
 
 
+def test_a_shard_takes_little_memory_for_each_word():
+    ids = (np.random.default_rng(3).zipf(1.3, 300_000) % 10_000).astype(np.int32)
+    keys = np.arange(1, 10_001, dtype=np.uint64)
+    tracemalloc.start()
+    transform = collocations.burrows_wheeler(ids)
+    indexing = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    collocations.phrase_counts(transform, keys, 2, keys, keys)
+    counting = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert indexing < 50 * len(ids) and counting < 50 * len(ids)
+
+
 def test_collocations_over_many_small_shards_and_slices(spark, monkeypatch):
     """Invented texts with few words, repeated pieces and overlapping phrases."""
     monkeypatch.setattr(collocations, "SHARD_WORDS", 40)
