@@ -117,7 +117,7 @@ def plain_removal(rows, window=400) -> Counter:
                 gone[i:i + window] = b"\x01" * window
         kept = bytes(b for b, g in zip(text, gone) if not g)
         runs = len(re.findall(b"\x01+", bytes(gone)))
-        out[len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest()] += 1
+        out[len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")] += 1
     return out
 
 
@@ -140,7 +140,8 @@ def test_repeated_passages_in_odd_texts(spark, monkeypatch):
     rows = [(i % 9 or None, text, "en") for i, text in enumerate(texts)] + [(3, texts[3], "en"), (77, None, None), (78, texts[-1], None)]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 AS id", "'x' AS ranges", "2 AS text_hash").repartition(3)
     cut = repeated_passages.without_repeated_passages(docs).collect()
-    got = Counter((r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in cut)
+    got = Counter((r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), hashlib.sha256(r.kept).hexdigest(),
+                   r.kept.decode(errors="replace")) for r in cut)
     assert got == plain_removal([(text or "").encode() for _, text, _ in rows])
     assert repeated_passages.without_repeated_passages(docs.limit(0)).collect() == []
 
